@@ -7,6 +7,7 @@ optional ``out_dir``; without one they write below the session's shared checkpoi
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -242,3 +243,43 @@ def feed_dedupe(spark: SparkSession, tables: str) -> DataFrame:
 def feed_current_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Each user's current rating of each item from the feed."""
     return feed_src.current_ratings(read_table(spark, tables, "rating_feed"))
+
+
+def rating_predictor(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict each user's current feed rating of an item from the dump's valid ratings.
+
+    A regularised mean-plus-deviations model is fitted on the dump; targets are the feed's
+    current (user, item) ratings. Returns ``user_id, item_id, predicted`` in ``[1, 5]``.
+    """
+    from tessellate.operators.model import fit_baseline, predict
+
+    train = _valid(spark, tables).where(F.col("item_id").isNotNull()).select("user_id", "item_id", "rating")
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    targets = feed_src.current_ratings(read_table(spark, tables, "rating_feed")).select("user_id", "item_id")
+    return predict(fit_baseline(train), targets)
+
+
+def bulk_rater_detection(spark: SparkSession, tables: str, min_lines: int = 20) -> DataFrame:
+    """Accounts whose rating behaviour looks automated.
+
+    An account is flagged when it rates the same items over and over (at least ``min_lines`` dump
+    lines of which half or more repeat an item it already rated), or when it writes a hundred
+    times the median number of lines per user. Returns the flagged accounts with their profile:
+    ``user_id, n_lines, n_items, max_same_item, repeat_ratio, n_feed_events, n_feed_items,
+    has_profile, reason``.
+    """
+    from tessellate.operators.model import rater_profile
+
+    dump_rows = _valid(spark, tables).where(F.col("item_id").isNotNull()).select("user_id", "item_id", "line_id")
+    feed = read_table(spark, tables, "rating_feed").where(F.col("user_id").isNotNull())
+    profile = rater_profile(dump_rows, feed.select("user_id", "item_id", "event_id"))
+    median = profile.where(F.col("n_lines") > 0).select(F.percentile_approx("n_lines", 0.5, 10000)).scalar()
+    repeats = (F.col("n_lines") >= min_lines) & (F.col("repeat_ratio") >= 0.5)
+    volume = F.col("n_lines") >= median * 100
+    accounts = read_table(spark, tables, "user_profiles").select("user_id", F.lit(True).alias("has_profile"))
+    flagged = profile.where(repeats | volume).join(accounts, "user_id", "left")
+    return flagged.select(
+        "user_id", "n_lines", "n_items", "max_same_item", "repeat_ratio", "n_feed_events", "n_feed_items",
+        F.coalesce("has_profile", F.lit(False)).alias("has_profile"),
+        F.when(repeats & volume, "repeats and volume").when(repeats, "repeats").otherwise("volume").alias("reason"),
+    )

@@ -36,3 +36,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder`` (``folder/name.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

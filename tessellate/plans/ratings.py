@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellate.operators import ratings as ops
-from tessellate.session import read_table, scratch_path
+from tessellate.session import read_lines_table, read_table, scratch_path
 from tessellate.sources import feed as feed_src
 from tessellate.sources import ratings as dump
 from tessellate.sources.text import read_delimited, write_delimited, write_lines
@@ -26,7 +26,8 @@ def _lines(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, tables: str) -> DataFrame:
-    return dump.valid_ratings(_lines(spark, tables, "line_id", "src_file", "line_no", "value"))
+    lines = read_lines_table(spark, tables, "rating_lines").select("line_id", "src_file", "line_no", "value")
+    return dump.valid_ratings(lines)
 
 
 def ratings_read_permissive(spark: SparkSession, tables: str) -> DataFrame:

@@ -44,3 +44,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def read_lines_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of raw text lines for parsing.
+
+    Parsing lines is CPU-bound. When the scan yields fewer partitions than the session has
+    cores (a few large row groups), rows are spread round-robin over the cores first; a scan of
+    many files is left as it is, so no shuffle is added at scale.
+    """
+    df = read_table(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df

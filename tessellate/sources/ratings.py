@@ -162,19 +162,26 @@ def classify_dump(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     return out
 
 
-def attach_items(classified: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def attach_items(
+    classified: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, headers: DataFrame | None = None
+) -> DataFrame:
     """Give every line ``item_id``: the item of the nearest header at or above it in its file.
 
     This is an as-of fill along ``line_no`` within ``src_file``. Rather than one ordered window
     per file, which would send a whole file to one task, lines are cut into chunks of
     ``chunk_lines``. A small per-chunk summary carries the last header of earlier chunks into
     each chunk, and an ordered window fills within the chunk only.
+
+    ``headers`` (default ``classified``) is where the summary finds the headers; passing the
+    unfiltered lines lets the summary evaluate only the header pattern.
     """
-    chunked = classified.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
+    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
+    chunked = classified.withColumn("_chunk", chunk)
+    source = (headers if headers is not None else classified).select("src_file", "line_no", "header_item")
     last_header = F.max(
-        F.when(F.col("kind") == "header", F.struct(F.col("line_no"), F.col("header_item").alias("item")))
+        F.when(F.col("header_item").isNotNull(), F.struct(F.col("line_no"), F.col("header_item").alias("item")))
     )
-    summary = chunked.groupBy("src_file", "_chunk").agg(last_header["item"].alias("_chunk_last"))
+    summary = source.withColumn("_chunk", chunk).groupBy("src_file", "_chunk").agg(last_header["item"].alias("_chunk_last"))
     earlier = Window.partitionBy("src_file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         "src_file", "_chunk", F.last("_chunk_last", ignorenulls=True).over(earlier).alias("_carry")
@@ -185,7 +192,7 @@ def attach_items(classified: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
     filled = chunked.join(carry, ["src_file", "_chunk"], "left").withColumn(
         "item_id",
         F.coalesce(
-            F.last(F.when(F.col("kind") == "header", F.col("header_item")), ignorenulls=True).over(within),
+            F.last(F.col("header_item"), ignorenulls=True).over(within),
             F.col("_carry"),
         ),
     )
@@ -195,8 +202,8 @@ def attach_items(classified: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
 def valid_ratings(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Valid ratings with their item: ``line_id, src_file, line_no, item_id, user_id, rating,
     rating_exact, rated_on``. Repeated lines are kept; ``item_id`` is null before any header."""
-    classified = classify_dump(lines).where(F.col("kind").isin("header", "valid"))
-    with_items = attach_items(classified, chunk_lines)
+    classified = classify_dump(lines)
+    with_items = attach_items(classified.where(F.col("kind").isin("header", "valid")), chunk_lines, headers=classified)
     return with_items.where(F.col("kind") == "valid").select(
         "line_id", "src_file", "line_no", "item_id", "user_id", "rating", "rating_exact", "rated_on"
     )

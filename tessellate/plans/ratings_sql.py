@@ -131,15 +131,14 @@ FROM valid WHERE item_id IS NOT NULL GROUP BY user_id, item_id HAVING count(*) >
 
 _DEDUPED_FEED = """
 deduped AS (
-  SELECT event_id, any_value(user_id) AS user_id, any_value(item_id) AS item_id, any_value(rating) AS rating,
-         any_value(rated_at) AS rated_at, min(received_at) AS received_at, any_value(device) AS device
-  FROM rating_feed GROUP BY event_id
+  SELECT event_id, user_id, item_id, rating, rated_at, received_at, device FROM rating_feed
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
 )"""
 
-_CURRENT_FEED = """
+_CURRENT_FEED = _DEDUPED_FEED + """,
 current AS (
   SELECT user_id, item_id, rating, rated_at, event_id
-  FROM rating_feed
+  FROM deduped
   WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL AND rating BETWEEN 1 AND 5
   QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, event_id DESC) = 1
 )"""

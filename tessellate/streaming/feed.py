@@ -1,15 +1,11 @@
 """Streaming jobs over the rating feed, kept up to date as event files land.
 
-Two stateful streams serve all feed results:
-
-* the event stream deduplicates redeliveries: per ``event_id`` it keeps the earliest
-  ``received_at`` (the other columns agree between copies);
-* the current-rating stream keeps, per (user, item), the valid event with the latest
-  ``rated_at`` (ties to the larger ``event_id``). Redeliveries and late events need no special
-  handling: a copy carries the same key and an older rating never beats a newer one.
-
-Per-user, per-item, per-day and per-hour results are grouped from the compacted state, so they
-do not depend on how the stream was cut into batches or how often it was restarted.
+The event stream deduplicates redeliveries in Spark's state store: per ``event_id`` it keeps the
+copy with the earliest ``received_at`` (a ``min`` over a struct led by ``received_at``), however
+late or out of order the copies arrive. Current ratings (the valid event with the latest
+``rated_at`` per user and item) and the per-user, per-item, per-day and per-hour results are
+grouped from the compacted events, so they do not depend on how the stream was cut into
+batches or how often it was restarted.
 """
 
 from __future__ import annotations
@@ -21,22 +17,17 @@ from pyspark.sql.types import StructType
 from tessellate.functions.arith import tenths_bucket
 from tessellate.operators.ratings import bucket_histogram
 from tessellate.sources.feed import EVENT_COLUMNS, is_valid_event, normalized_device
+from tessellate.sources.feed import current_ratings as feed_current_ratings
 from tessellate.streaming.common import read_changelog, read_landing, run_to_changelog
 
 EVENTS = "events"
-CURRENT = "current"
 
 
-def _event_updates(stream: DataFrame) -> DataFrame:
-    others = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]
-    return stream.groupBy("event_id").agg(
-        F.min("received_at").alias("received_at"), *[F.max(c).alias(c) for c in others]
-    )
+_OTHERS = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]
 
 
-def _current_updates(stream: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("rated_at", "event_id", "rating")).alias("cur")
-    return stream.where(is_valid_event()).groupBy("user_id", "item_id").agg(latest)
+def _event_updates(stream: DataFrame) -> DataFrame:
+    return stream.groupBy("event_id").agg(F.min(F.struct("received_at", *_OTHERS)).alias("first"))
 
 
 def run_event_stream(spark: SparkSession, landing: str, schema: StructType, state: str, files_per_trigger: int = 1) -> None:
@@ -44,26 +35,19 @@ def run_event_stream(spark: SparkSession, landing: str, schema: StructType, stat
     run_to_changelog(_event_updates(read_landing(spark, landing, schema, files_per_trigger)), f"{state}/{EVENTS}")
 
 
-def run_current_stream(spark: SparkSession, landing: str, schema: StructType, state: str, files_per_trigger: int = 1) -> None:
-    """Maintain each (user, item)'s current rating from the events landed so far in ``state/current``."""
-    updates = _current_updates(read_landing(spark, landing, schema, files_per_trigger))
-    run_to_changelog(updates, f"{state}/{CURRENT}")
-
-
 def events(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
-    """Each event once, with its earliest delivery time."""
-    updates = read_changelog(spark, f"{state}/{EVENTS}", _event_updates(spark.createDataFrame([], schema)).schema)
-    return _event_updates(updates).select(*EVENT_COLUMNS)
+    """Each event once, from its earliest delivery."""
+    empty = _event_updates(spark.createDataFrame([], schema))
+    updates = read_changelog(spark, f"{state}/{EVENTS}", empty.schema)
+    compacted = updates.groupBy("event_id").agg(F.min("first").alias("first"))
+    return compacted.select("event_id", *[F.col(f"first.{c}").alias(c) for c in _OTHERS], "first.received_at").select(
+        *EVENT_COLUMNS
+    )
 
 
 def current_ratings(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
     """Each (user, item)'s current rating: ``user_id, item_id, rating, rated_at, event_id``."""
-    empty = _current_updates(spark.createDataFrame([], schema))
-    updates = read_changelog(spark, f"{state}/{CURRENT}", empty.schema)
-    latest = F.max("cur").alias("cur")
-    return updates.groupBy("user_id", "item_id").agg(latest).select(
-        "user_id", "item_id", "cur.rating", "cur.rated_at", "cur.event_id"
-    )
+    return feed_current_ratings(events(spark, state, schema), deduplicated=True)
 
 
 def user_average(current: DataFrame) -> DataFrame:

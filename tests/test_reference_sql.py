@@ -58,3 +58,21 @@ def test_query_matches_reference_sql(spark, sf001, name):
     columns, expected = duckdb_rows(sf001, sql)
     assert df.columns == columns
     assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+ODD_CASES = [
+    "feed_dedupe", "feed_current_ratings", "user_average", "ratings_ingest", "ratings_quarantine", "item_average",
+    "min_label_5", "connected_components", "vertex_degrees", "matrix_add", "coo_repeated_cells",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_query_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    import os
+
+    folder = os.path.join(data_dir, "odd")
+    query, sql = CASES[name]
+    df = query(spark, folder)
+    columns, expected = duckdb_rows(folder, sql)
+    assert df.columns == columns
+    assert_same_rows([tuple(r) for r in df.collect()], expected)

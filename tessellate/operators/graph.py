@@ -10,6 +10,7 @@ number of partitions, so a round shuffles only its (pre-aggregated) messages.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,26 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def static_plans(spark: SparkSession):
+    """Run superstep loops with adaptive query execution off, restoring the setting after.
+
+    A superstep chain has a fixed shape: skew is already handled by salting and partial
+    aggregation, and the cached edges keep their partitioning. Re-planning every stage of a
+    deep chain costs more than it saves there.
+    """
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def _stored(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
@@ -92,7 +113,7 @@ def incoming_min(edges: DataFrame) -> DataFrame:
 class Links:
     """Edges laid out once for repeated joins on ``src``.
 
-    Edges are hash-partitioned by ``src``. When a source has more than ``max_edges_per_key``
+    Edges are hash-partitioned by ``src`` and cached. When a source has more than ``max_edges_per_key``
     out-edges, its edges are spread over ``fan`` salted partitions and its state row is replicated
     ``fan`` times per round, so no single task receives a hot vertex's whole edge list. The salt
     is used only when the measured degrees need it.
@@ -104,15 +125,20 @@ class Links:
         pairs = edges.select("src", "dst")
         degree = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
         fan = F.least(F.lit(self.n), F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(max_edges_per_key))))
-        self.fan = _stored(degree.select(F.col("src").alias("id"), fan.cast("int").alias("fan")))
+        self.fan = degree.select(F.col("src").alias("id"), fan.cast("int").alias("fan")).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         self.salted = (self.fan.select(F.max("fan")).first()[0] or 1) > 1
         if self.salted:
             spread = pairs.join(self.fan.withColumnRenamed("id", "src"), "src").select(
                 "src", "dst", F.pmod(F.xxhash64("dst"), F.col("fan")).cast("int").alias("salt")
             )
-            self.table = _stored(spread.repartition(self.n, "src", "salt"))
+            table = spread.repartition(self.n, "src", "salt")
         else:
-            self.table = _stored(pairs.repartition(self.n, "src"))
+            table = pairs.repartition(self.n, "src")
+        # Cached, not checkpointed: the edges are read every round, and a lost block is rebuilt
+        # from the short lineage of the scan.
+        self.table = table.persist(StorageLevel.MEMORY_AND_DISK)
 
     def with_fan(self, state: DataFrame) -> DataFrame:
         """Add each vertex's fan-out (1 for vertices without out-edges) to ``state``."""
@@ -170,9 +196,14 @@ def _min_rounds(
     sees the state after ``k`` rounds and returns True to stop; without it, or with
     ``max_rounds=None``, the loop also stops once a round changes nothing.
     """
+    with static_plans(state.sparkSession):
+        return _run_min_rounds(links, state, offer, max_rounds, rounds_per_job, on_job)
+
+
+def _run_min_rounds(links, state, offer, max_rounds, rounds_per_job, on_job) -> DataFrame:
     carry = [c for c in state.columns if c not in ("id", "fan", "changed", "mask")]
     done = 0
-    state = _stored(state.withColumn("mask", F.lit(0).cast("long")))
+    state = state.withColumn("mask", F.lit(0).cast("long"))
     while max_rounds is None or done < max_rounds:
         k = rounds_per_job if max_rounds is None else min(rounds_per_job, max_rounds - done)
         current = state.withColumn("mask", F.lit(0).cast("long"))
@@ -272,11 +303,9 @@ def connected_components(links: DataFrame, vertices: DataFrame, max_rounds: int
     """
     spark = links.sparkSession
     n = _partitions(spark)
-    current = _stored(links.select("hi", "lo").repartition(n, "hi"))
+    current = links.select("hi", "lo")
     rounds = 0
     while True:
-        if _is_star_forest(current):
-            break
         if rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
         # Large star: every larger neighbour of u links to the smallest of u and its neighbours.
@@ -286,7 +315,6 @@ def connected_components(links: DataFrame, vertices: DataFrame, max_rounds: int
             .select("hi", F.coalesce("m", "lo").alias("lo"))
             .distinct()
         )
-        large = _stored(large)
         # Small star: u and its smaller neighbours link to the smallest of them.
         smallest = large.groupBy("hi").agg(F.min("lo").alias("m"))
         pointed = large.join(smallest, "hi")
@@ -298,6 +326,8 @@ def connected_components(links: DataFrame, vertices: DataFrame, max_rounds: int
         )
         current = _stored(small.repartition(n, "hi"))
         rounds += 1
+        if _is_star_forest(current):
+            break
     star = current.select(F.col("hi").alias("id"), F.col("lo").alias("label"))
     return vertices.select("id").join(star, "id", "left").select(
         "id", F.coalesce("label", "id").alias("label")
@@ -305,7 +335,7 @@ def connected_components(links: DataFrame, vertices: DataFrame, max_rounds: int
 
 
 def hop_distances(
-    links: DataFrame, source: int, vertices: DataFrame, rounds_per_job: int = 8, max_edges_per_key: int = 1 << 20
+    links: DataFrame, source: int, vertices: DataFrame, rounds_per_job: int = 16, max_edges_per_key: int = 1 << 20
 ) -> DataFrame:
     """Fewest undirected hops from ``source`` to every vertex it reaches: ``id, hops``.
 
@@ -328,9 +358,9 @@ def pagerank(
     links: DataFrame,
     vertices: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-7,
+    tol: float = 1e-6,
     max_iter: int = 1000,
-    iters_per_job: int = 10,
+    iters_per_job: int = 20,
     max_edges_per_key: int = 1 << 20,
 ) -> DataFrame:
     """PageRank over distinct directed links (``src, dst``), dangling rank spread evenly.
@@ -340,19 +370,27 @@ def pagerank(
     dangling rank is spread like the teleport term, they equal ``x / Σx`` for the fixed point
     of ``x(v) = (1 - d) / N + d × Σ x(u) / out(u)`` (a linear system without the global ``D``).
     That iteration reads the state once per round, so ``iters_per_job`` rounds run as one plan.
-    It stops once the largest relative change of a round is below ``tol``. Returns ``id, rank``.
+    It stops once the largest relative change of a round is below ``tol``; the remaining error
+    is then about ``tol × d / (1 - d)``. Returns ``id, rank``.
     """
     graph = Links(links, max_edges_per_key)
     out_deg = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
     state = graph.with_fan(
         vertices.select("id").join(out_deg, "id", "left").select("id", F.coalesce("out", F.lit(0)).alias("out"))
     )
-    state = _stored(state)
+    state = state.persist(StorageLevel.MEMORY_AND_DISK)
     n = state.count()
     if n == 0:
         return state.select("id", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
     state = state.select("id", "fan", "out", F.lit(base).alias("x"), F.lit(base).alias("prev"))
+    with static_plans(links.sparkSession):
+        state = _power_rounds(state, graph, base, damping, tol, max_iter, iters_per_job)
+    total = state.select(F.sum("x")).scalar()
+    return state.select("id", (F.col("x") / total).alias("rank"))
+
+
+def _power_rounds(state, graph, base, damping, tol, max_iter, iters_per_job) -> DataFrame:
     done = 0
     while done < max_iter:
         current = state
@@ -370,5 +408,4 @@ def pagerank(
         worst = state.select(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0]
         if worst is not None and worst < tol:
             break
-    total = state.select(F.sum("x")).scalar()
-    return state.select("id", (F.col("x") / total).alias("rank"))
+    return state

@@ -87,7 +87,7 @@ def propagation_rounds(spark: SparkSession, tables: str) -> DataFrame:
     counts: list[tuple[int, int]] = []
     edges, vertices = _graph(spark, tables)
     g.propagate_min_label(
-        edges, vertices, max_rounds=None, rounds_per_job=8,
+        edges, vertices, max_rounds=None, rounds_per_job=16,
         on_changes=lambda first, per_round: counts.extend((first + j, c) for j, c in enumerate(per_round)),
     )
     return spark.createDataFrame([c for c in counts if c[1] > 0], "round int, n_changed long")

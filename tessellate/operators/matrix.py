@@ -54,6 +54,23 @@ def matrix_add(m: DataFrame, n: DataFrame, how: str = "outer", rows: int = ROWS,
     return both.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
+def add_pair(cells: DataFrame, left: str = "M", right: str = "N", how: str = "outer", rows: int = ROWS, cols: int = COLS) -> DataFrame:
+    """``left + right`` from one cell table (``matrix, i, j, v``, one value per coordinate).
+
+    Both matrices come from the same frame, so the scan and the repeat resolution run once and
+    are shared by the shared-block test of ``how='inner'``.
+    """
+    both = cells.where(F.col("matrix").isin(left, right))
+    if how == "inner":
+        keys = ["block_i", "block_j"]
+        blocked = with_blocks(both, rows, cols)
+        shared = blocked.groupBy(*keys).agg(F.count_distinct("matrix").alias("_k")).where(F.col("_k") == 2)
+        both = blocked.join(shared.select(*keys), keys, "left_semi")
+    elif how != "outer":
+        raise ValueError(f"how must be 'outer' or 'inner', not {how!r}")
+    return both.groupBy("i", "j").agg(F.sum("v").alias("v"))
+
+
 def to_blocks(cells: DataFrame, rows: int = ROWS, cols: int = COLS, extra: tuple = ()) -> DataFrame:
     """Tile distinct cells ``i, j, v`` into zero-filled dense blocks: ``block_i, block_j, data``.
 

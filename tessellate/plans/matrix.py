@@ -27,11 +27,6 @@ def _resolved(spark: SparkSession, tables: str, matrix: str | None = None) -> Da
     return mx.resolve_repeats(src.parse_cells(lines))
 
 
-def _m_and_n(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    cells = _resolved(spark, tables).where(F.col("matrix").isin("M", "N"))
-    return cells.where(F.col("matrix") == "M"), cells.where(F.col("matrix") == "N")
-
-
 def coo_read(spark: SparkSession, tables: str) -> DataFrame:
     """Every valid line as a typed cell, repeats not resolved."""
     return src.parse_cells(_lines(spark, tables))
@@ -59,14 +54,12 @@ def matrix_ingest(spark: SparkSession, tables: str, out_dir: str | None = None)
 
 def matrix_add(spark: SparkSession, tables: str) -> DataFrame:
     """M + N on coordinates, keeping one-sided cells."""
-    m, n = _m_and_n(spark, tables)
-    return mx.matrix_add(m, n, "outer")
+    return mx.add_pair(_resolved(spark, tables), how="outer")
 
 
 def matrix_add_inner(spark: SparkSession, tables: str) -> DataFrame:
     """M + N restricted to the 100 × 100 blocks that both matrices touch."""
-    m, n = _m_and_n(spark, tables)
-    return mx.matrix_add(m, n, "inner")
+    return mx.add_pair(_resolved(spark, tables), how="inner")
 
 
 def to_blocks(spark: SparkSession, tables: str, matrix: str = "M") -> DataFrame:
@@ -81,14 +74,12 @@ def blocks_roundtrip(spark: SparkSession, tables: str, matrix: str = "M") -> Dat
 
 def block_add_outer(spark: SparkSession, tables: str) -> DataFrame:
     """M + N as dense blocks, keeping blocks only one matrix has."""
-    m, n = _m_and_n(spark, tables)
-    return mx.to_blocks(mx.matrix_add(m, n, "outer"))
+    return mx.to_blocks(mx.add_pair(_resolved(spark, tables), how="outer"))
 
 
 def block_add_inner(spark: SparkSession, tables: str) -> DataFrame:
     """M + N as dense blocks, only for blocks both matrices have."""
-    m, n = _m_and_n(spark, tables)
-    return mx.to_blocks(mx.matrix_add(m, n, "inner"))
+    return mx.to_blocks(mx.add_pair(_resolved(spark, tables), how="inner"))
 
 
 def block_sum(spark: SparkSession, tables: str) -> DataFrame:

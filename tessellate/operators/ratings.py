@@ -50,6 +50,24 @@ def first_ranks(df: DataFrame, n: int, order: list, rank_col: str = "rank") -> D
     return ranked.select(rank_col, *[c for c in top.columns])
 
 
+def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
+    """A 1-based position of every row in a total ``order``, computed without a single task.
+
+    The sort is range-partitioned; each partition numbers its own rows, and the offsets come
+    from a table of per-partition counts (one row per partition).
+    """
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    local = ordered.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    return local.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_off") + F.col("_pos")).drop(
+        "_part", "_pos", "_off"
+    )
+
+
 def value_counts(ratings: DataFrame) -> DataFrame:
     """How often each rating value occurs: ``rating, n_lines, share``."""
     counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n_lines"))

@@ -284,3 +284,26 @@ def bulk_rater_detection(spark: SparkSession, tables: str, min_lines: int = 20)
         F.coalesce("has_profile", F.lit(False)).alias("has_profile"),
         F.when(repeats & volume, "repeats and volume").when(repeats, "repeats").otherwise("volume").alias("reason"),
     )
+
+
+def item_recommendations(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """For every rater, the ``k`` catalog items they have not rated that rate best overall.
+
+    Ratings are the dump's valid ratings with an item and the feed's current ratings. Items are
+    scored by their mean pulled toward the global mean (so an item with few ratings cannot top
+    the list), ranked once, and each user gets the best-ranked items outside what they rated.
+    Returns ``user_id, rank, item_id, title, score``.
+    """
+    from tessellate.operators.model import damped_item_scores, top_unrated
+
+    dump_rows = _valid(spark, tables).where(F.col("item_id").isNotNull()).select("user_id", "item_id", "rating")
+    feed_rows = feed_src.current_ratings(read_table(spark, tables, "rating_feed")).select("user_id", "item_id", "rating")
+    rated = dump_rows.unionByName(feed_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    titles = read_table(spark, tables, "titles").select("item_id", _clean_title(F.col("title")).alias("title"))
+    scores = damped_item_scores(rated.select("item_id", "rating")).join(titles, "item_id")
+    order = [F.col("score").desc(), F.col("n_ratings").desc(), F.col("item_id").asc()]
+    ranked = ops.global_row_number(scores, order, "item_rank").persist(StorageLevel.MEMORY_AND_DISK)
+    picks = top_unrated(ranked, rated, k)
+    return picks.join(ranked.select("item_id", "title", "score"), "item_id").select(
+        "user_id", F.col("rank").cast("int").alias("rank"), "item_id", "title", "score"
+    )

@@ -154,3 +154,24 @@ def repeated_cells(cells: DataFrame) -> DataFrame:
         )
         .where(F.col("n_lines") >= 2)
     )
+
+
+def random_matrix(spark, n_rows: int, n_cols: int, seed: int = 0) -> DataFrame:
+    """All ``n_rows × n_cols`` cells of a dense test matrix as ``i, j, v``.
+
+    Values are uniform on [0, 100) with three decimals, and rows and columns come in a shuffled
+    order. Both derive from hashes of the coordinates and ``seed`` rather than a random stream,
+    so the result does not depend on partitioning and reruns give the same matrix. The cells
+    come from one ``range`` instead of a cross product of rows and columns.
+    """
+    cells = spark.range(n_rows * n_cols).select(
+        F.floor(F.col("id") / F.lit(n_cols)).cast("long").alias("i"),
+        F.pmod(F.col("id"), F.lit(n_cols)).cast("long").alias("j"),
+    )
+    valued = cells.withColumn("v", F.pmod(F.xxhash64("i", "j", F.lit(seed)), F.lit(100000)) / F.lit(1000.0))
+    return valued.orderBy(F.xxhash64("i", F.lit(seed)), "i", F.xxhash64("j", F.lit(seed) + 1), "j")
+
+
+def coordinate_lines(cells: DataFrame) -> DataFrame:
+    """Cells rendered as ``I,J,V`` lines with three decimals: ``value``."""
+    return cells.select(F.format_string("%d,%d,%.3f", "i", "j", "v").alias("value"))

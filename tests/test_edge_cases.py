@@ -193,3 +193,17 @@ def test_strict_cells_fail_on_repeat(spark):
     rows = [(1, "M", "0,0,1"), (2, "M", "0,0,2")]
     with pytest.raises(PySparkException, match="repeated"):
         cell_src.parse_cells_strict(_cells(spark, rows)).collect()
+
+
+def test_random_matrix_is_complete_bounded_and_repeatable(spark):
+    first = mx.random_matrix(spark, 7, 5, seed=11)
+    rows = first.collect()
+    assert sorted((r.i, r.j) for r in rows) == [(i, j) for i in range(7) for j in range(5)]
+    assert all(0 <= r.v < 100 and round(r.v, 3) == r.v for r in rows)
+    again = {(r.i, r.j): r.v for r in mx.random_matrix(spark, 7, 5, seed=11).repartition(3).collect()}
+    assert again == {(r.i, r.j): r.v for r in rows}
+    lines = [r.value for r in mx.coordinate_lines(first).collect()]
+    parsed = cell_src.parse_cells(
+        spark.createDataFrame([(k, "M", v) for k, v in enumerate(lines)], "line_id long, matrix string, value string")
+    )
+    assert parsed.count() == 35

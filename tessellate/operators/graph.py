@@ -1,6 +1,7 @@
 """Graph operators over an edge table ``src, dst`` and a vertex table ``id``.
 
-Iterative operators (label propagation, components, hop distances, PageRank) are driver-side
+Iterative operators (a general Pregel loop, label propagation, components, hop distances,
+PageRank) are driver-side
 loops of DataFrame steps. Each round's state is checkpointed to the session's shared checkpoint
 folder, which cuts the lineage, so plans stay flat across rounds and a lost executor costs at
 most one round. Edges are hash-partitioned by ``src`` once and labels by ``id`` with the same
@@ -151,7 +152,8 @@ def superstep(state: DataFrame, links: Links, message: Column, merge: str, carry
     ``state`` has ``id``, ``fan`` and the ``carry`` columns; ``message`` is computed per vertex
     (null sends nothing) and delivered along every out-edge. Each vertex also emits a row for
     itself carrying its own columns, so one grouped aggregate yields the next state:
-    ``id, msg, fan, *carry`` with ``msg`` the ``min`` or ``sum`` of what arrived (null if nothing).
+    ``id, msg, fan, *carry`` with ``msg`` the ``min``, ``max`` or ``sum`` of what arrived (null if
+    nothing).
     Both the self rows and the messages are partially aggregated before the shuffle.
     """
     types = {f.name: f.dataType for f in state.schema.fields}
@@ -175,7 +177,7 @@ def superstep(state: DataFrame, links: Links, message: Column, merge: str, carry
         F.col("dst").alias("id"), F.col("_msg"), *[F.lit(None).cast(types[c]).alias(c) for c in keep]
     )
     rows = joined.select(F.explode(F.array(own, sent)).alias("_r")).select("_r.*").where(F.col("id").isNotNull())
-    combine = {"min": F.min, "sum": F.sum}[merge]
+    combine = {"min": F.min, "max": F.max, "sum": F.sum}[merge]
     return rows.groupBy("id").agg(combine("_msg").alias("msg"), *[F.max(c).alias(c) for c in keep])
 
 
@@ -282,6 +284,58 @@ def propagate_min_label(
     return final.select("id", F.col("value").alias("label"), "has_line")
 
 
+def pregel(
+    edges: DataFrame,
+    vertices: DataFrame,
+    initial_msg: object,
+    update: Callable[[Column, Column], Column],
+    send: Callable[[Column], Column],
+    merge: str = "min",
+    max_rounds: int | None = None,
+    rounds_per_job: int = 5,
+    max_edges_per_key: int = 1 << 20,
+) -> DataFrame:
+    """Vertex-centric iteration in the Pregel style over ``edges`` (``src, dst``).
+
+    ``vertices`` has ``id`` and ``attr``. Every vertex first takes ``update(attr, initial_msg)``.
+    In each round, a vertex whose ``attr`` changed in the previous round (every vertex in the
+    first round) sends ``send(attr)`` along all its out-edges; a null message sends nothing. The
+    messages reaching a vertex are combined with ``merge`` (``min``, ``max`` or ``sum``) and the
+    vertex takes ``update(attr, merged)``; a vertex without messages keeps its ``attr``. A vertex
+    whose ``attr`` is unchanged stays quiet, so the loop ends once a round changes nothing, or
+    after ``max_rounds`` rounds. ``update`` and ``send`` are Column expressions, so every round
+    runs inside Spark's generated code. ``attr`` must be an orderable type. A ``dst`` missing
+    from ``vertices`` joins the state with a null ``attr`` when its first message arrives.
+    Returns ``id, attr``.
+
+    Rounds are chained ``rounds_per_job`` at a time into one plan before the state is stored
+    in the checkpoint folder; rounds after the last change are no-ops, so chaining does not
+    change the result.
+    """
+    links = Links(edges, max_edges_per_key)
+    initial = initial_msg if isinstance(initial_msg, Column) else F.lit(initial_msg)
+    state = links.with_fan(vertices.select("id", update(F.col("attr"), initial).alias("attr"))).withColumn(
+        "changed", F.lit(True)
+    )
+    done = 0
+    with static_plans(edges.sparkSession):
+        while max_rounds is None or done < max_rounds:
+            k = rounds_per_job if max_rounds is None else min(rounds_per_job, max_rounds - done)
+            current = state
+            for _ in range(k):
+                step = superstep(current, links, F.when(F.col("changed"), send(F.col("attr"))), merge, ["attr"])
+                received = F.col("msg").isNotNull()
+                new = F.when(received, update(F.col("attr"), F.col("msg"))).otherwise(F.col("attr"))
+                current = step.select(
+                    "id", "fan", new.alias("attr"), (received & ~new.eqNullSafe(F.col("attr"))).alias("changed")
+                )
+            state = _stored(current)
+            done += k
+            if state.where("changed").isEmpty():
+                break
+    return state.select("id", "attr")
+
+
 def _is_star_forest(links: DataFrame) -> bool:
     """True when every ``hi`` has exactly one ``lo`` and no ``lo`` is itself a ``hi``: then each
     component is a star centred on its smallest id."""

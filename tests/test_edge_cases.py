@@ -207,3 +207,48 @@ def test_random_matrix_is_complete_bounded_and_repeatable(spark):
         spark.createDataFrame([(k, "M", v) for k, v in enumerate(lines)], "line_id long, matrix string, value string")
     )
     assert parsed.count() == 35
+
+
+def _random_lines(seed, n):
+    import random
+
+    rnd = random.Random(seed)
+    return [",".join(str(x) for x in [v, *(rnd.randrange(n) for _ in range(rnd.choice([0, 1, 1, 2, 3])))])
+            for v in range(n)]
+
+
+def test_pregel_min_label_matches_propagation(spark):
+    edges, vertices = _graph(spark, _random_lines(11, 200))
+    start = vertices.select("id", F.when(F.col("has_line"), F.col("id")).alias("attr"))
+    for rounds in (5, None):
+        got = g.pregel(edges, start, None, lambda a, m: F.least(a, m), lambda a: a, "min", max_rounds=rounds)
+        want = g.propagate_min_label(edges, vertices, max_rounds=rounds)
+        assert {r.id: r.attr for r in got.collect()} == {r.id: r.label for r in want.collect()}
+
+
+def test_pregel_max_label_stops_on_a_cycle(spark):
+    edges, vertices = _graph(spark, ["1,2", "2,3", "3,1", "4,3", "5"])
+    start = vertices.select("id", F.col("id").alias("attr"))
+    got = g.pregel(edges, start, None, lambda a, m: F.greatest(a, m), lambda a: a, "max", rounds_per_job=1)
+    assert {r.id: r.attr for r in got.collect()} == {1: 4, 2: 4, 3: 4, 4: 4, 5: 5}
+
+
+def test_pregel_sum_gives_in_degrees(spark):
+    edges, vertices = _graph(spark, ["1,2,3", "2,3", "3,3", "4"])
+    start = vertices.select("id", F.lit(None).cast("long").alias("attr"))
+    got = g.pregel(edges, start, 0, lambda a, m: m, lambda a: F.lit(1).cast("long"), "sum", max_rounds=1)
+    assert {r.id: r.attr for r in got.collect()} == {1: 0, 2: 1, 3: 3, 4: 0}
+
+
+def test_pregel_hops_match_frontier_expansion(spark):
+    edges, vertices = _graph(spark, _random_lines(5, 150))
+    links = g.undirected_links(edges)
+    both = links.select(F.col("hi").alias("src"), F.col("lo").alias("dst")).unionByName(
+        links.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
+    )
+    start = vertices.select("id", F.when(F.col("id") == 0, F.lit(0)).alias("attr"))
+    got = g.pregel(both, start, None, lambda a, m: F.least(a, m), lambda a: a + 1, "min")
+    want = g.hop_distances(links, 0, vertices)
+    assert {r.id: r.attr for r in got.where(F.col("attr").isNotNull()).collect()} == {
+        r.id: r.hops for r in want.collect()
+    }

@@ -1,10 +1,9 @@
 """Graph operators over an edge table ``src, dst`` and a vertex table ``id``.
 
 Iterative operators (a general Pregel loop, label propagation, components, hop distances,
-PageRank) are driver-side
-loops of DataFrame steps. Each round's state is checkpointed to the session's shared checkpoint
-folder, which cuts the lineage, so plans stay flat across rounds and a lost executor costs at
-most one round. Edges are hash-partitioned by ``src`` once and labels by ``id`` with the same
+PageRank) are driver-side loops of DataFrame steps. Each round's state is checkpointed to the
+session's shared checkpoint folder, which cuts the lineage, so plans stay flat across rounds and
+a lost executor costs at most one round. Edges are hash-partitioned by ``src`` once and labels by ``id`` with the same
 number of partitions, so a round shuffles only its (pre-aggregated) messages.
 """
 

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessellate.session import checkpoint_root
@@ -356,28 +356,33 @@ def connected_components(links: DataFrame, vertices: DataFrame, max_rounds: int
     """
     spark = links.sparkSession
     n = _partitions(spark)
-    current = links.select("hi", "lo")
+
+    def by_hi(df: DataFrame) -> DataFrame:
+        # Deduplicating after partitioning on ``hi`` leaves the links partitioned by ``hi``, so
+        # the per-``hi`` minimum and the join on ``hi`` that follow need no further shuffle.
+        return df.repartition(n, "hi").dropDuplicates()
+
+    current = by_hi(links.select("hi", "lo"))
     rounds = 0
     while True:
         if rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
         # Large star: every larger neighbour of u links to the smallest of u and its neighbours.
         smallest = current.groupBy("hi").agg(F.min("lo").alias("m"))
-        large = (
+        large = by_hi(
             current.join(smallest.select(F.col("hi").alias("lo"), "m"), "lo", "left")
             .select("hi", F.coalesce("m", "lo").alias("lo"))
-            .distinct()
         )
-        # Small star: u and its smaller neighbours link to the smallest of them.
-        smallest = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        pointed = large.join(smallest, "hi")
-        small = (
-            pointed.select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-            .where(F.col("hi") != F.col("lo"))
-            .unionByName(pointed.select("hi", F.col("m").alias("lo")))
-            .distinct()
+        # Small star: u and its smaller neighbours link to the smallest of them. The minimum is a
+        # window over the ``hi`` partitions; the row holding it links ``hi`` itself, once.
+        pointed = large.withColumn("m", F.min("lo").over(Window.partitionBy("hi")))
+        small = by_hi(
+            pointed.select(
+                F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"),
+                F.col("m").alias("lo"),
+            )
         )
-        current = _stored(small.repartition(n, "hi"))
+        current = _stored(small)
         rounds += 1
         if _is_star_forest(current):
             break

@@ -71,20 +71,49 @@ def add_pair(cells: DataFrame, left: str = "M", right: str = "N", how: str = "ou
     return both.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
+def _tile(blocked: DataFrame, rows: int, cols: int, extra: tuple = ()) -> DataFrame:
+    """Tile distinct cells that already carry ``block_i, block_j`` into dense blocks."""
+    entries = F.collect_list(F.struct(offset_in_block(F.col("i"), F.col("j"), rows, cols).alias("offset"), F.col("v")))
+    grouped = blocked.groupBy("block_i", "block_j").agg(F.array_sort(entries).alias("_e"), *extra)
+    return grouped.select(
+        "block_i", "block_j", *[c for c in grouped.columns if c not in ("block_i", "block_j", "_e")],
+        dense_from_entries(F.col("_e"), rows * cols).alias("data"),
+    )
+
+
 def to_blocks(cells: DataFrame, rows: int = ROWS, cols: int = COLS, extra: tuple = ()) -> DataFrame:
     """Tile distinct cells ``i, j, v`` into zero-filled dense blocks: ``block_i, block_j, data``.
 
     Blocks without a stored cell are absent; a stored 0 still makes its block present. ``extra``
     aggregate columns are computed per block as well.
     """
-    entries = F.collect_list(F.struct(offset_in_block(F.col("i"), F.col("j"), rows, cols).alias("offset"), F.col("v")))
-    grouped = with_blocks(cells, rows, cols).groupBy("block_i", "block_j").agg(
-        F.array_sort(entries).alias("_e"), *extra
-    )
-    return grouped.select(
-        "block_i", "block_j", *[c for c in grouped.columns if c not in ("block_i", "block_j", "_e")],
-        dense_from_entries(F.col("_e"), rows * cols).alias("data"),
-    )
+    return _tile(with_blocks(cells, rows, cols), rows, cols, extra)
+
+
+def add_pair_blocks(
+    cells: DataFrame, left: str = "M", right: str = "N", how: str = "outer", rows: int = ROWS, cols: int = COLS
+) -> DataFrame:
+    """``left + right`` as dense blocks from one cell table (``matrix, i, j, v``, one value per
+    coordinate): ``block_i, block_j, data``.
+
+    The cells of both matrices are partitioned by block once. The per-coordinate sum and the
+    tiling group by keys that contain the block, so neither shuffles again, and whether a block
+    holds cells of both matrices (kept alone by ``how='inner'``) is decided in the tiling
+    aggregate itself. A block has at most ``rows × cols`` coordinates, so no key grows with the
+    data.
+    """
+    if how not in ("outer", "inner"):
+        raise ValueError(f"how must be 'outer' or 'inner', not {how!r}")
+    keys = ["block_i", "block_j"]
+    # Bit 1 marks a cell of ``left``, bit 2 one of ``right``; integer flags keep the aggregates
+    # hash-based.
+    side = F.when(F.col("matrix") == left, F.lit(1)).otherwise(F.lit(2))
+    both = with_blocks(cells.where(F.col("matrix").isin(left, right)), rows, cols).repartition(*keys)
+    per_cell = both.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"), F.bit_or(side).alias("_sides"))
+    blocks = _tile(per_cell, rows, cols, (F.bit_or("_sides").alias("_sides"),))
+    if how == "inner":
+        blocks = blocks.where(F.col("_sides") == 3)
+    return blocks.select("block_i", "block_j", "data")
 
 
 def from_blocks(blocks: DataFrame, rows: int = ROWS, cols: int = COLS, keep_zeros: bool = False) -> DataFrame:

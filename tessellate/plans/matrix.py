@@ -74,12 +74,12 @@ def blocks_roundtrip(spark: SparkSession, tables: str, matrix: str = "M") -> Dat
 
 def block_add_outer(spark: SparkSession, tables: str) -> DataFrame:
     """M + N as dense blocks, keeping blocks only one matrix has."""
-    return mx.to_blocks(mx.add_pair(_resolved(spark, tables), how="outer"))
+    return mx.add_pair_blocks(_resolved(spark, tables), how="outer")
 
 
 def block_add_inner(spark: SparkSession, tables: str) -> DataFrame:
     """M + N as dense blocks, only for blocks both matrices have."""
-    return mx.to_blocks(mx.add_pair(_resolved(spark, tables), how="inner"))
+    return mx.add_pair_blocks(_resolved(spark, tables), how="inner")
 
 
 def block_sum(spark: SparkSession, tables: str) -> DataFrame:

@@ -252,3 +252,21 @@ def test_pregel_hops_match_frontier_expansion(spark):
     assert {r.id: r.attr for r in got.where(F.col("attr").isNotNull()).collect()} == {
         r.id: r.hops for r in want.collect()
     }
+
+
+def test_pair_blocks_match_cell_sums_then_tiling(spark):
+    rows = [("M", 0, 0, 1.0), ("N", 0, 0, 2.5), ("M", 150, 20, 4.0), ("N", 5, 250, 0.0), ("N", 99, 99, -1.0),
+            ("K", 0, 1, 9.0), ("M", 120, 130, 3.0), ("N", 199, 101, 6.0)]
+    cells = spark.createDataFrame(rows, "matrix string, i long, j long, v double")
+
+    def dense(blocks):
+        return {(r.block_i, r.block_j): list(r.data) for r in blocks.collect()}
+
+    for how in ("outer", "inner"):
+        got = dense(mx.add_pair_blocks(cells, how=how))
+        assert got == dense(mx.to_blocks(mx.add_pair(cells, how=how)))
+        keys = {(0, 0), (1, 0), (0, 2), (1, 1)} if how == "outer" else {(0, 0), (1, 1)}
+        assert set(got) == keys
+    inner = dense(mx.add_pair_blocks(cells, how="inner"))
+    assert inner[(0, 0)][0] == 3.5 and inner[(0, 0)][1] == 0.0 and inner[(0, 0)][9999] == -1.0
+    assert inner[(1, 1)][20 * 100 + 30] == 3.0 and inner[(1, 1)][99 * 100 + 1] == 6.0

@@ -178,10 +178,10 @@ def attach_items(
     chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
     chunked = classified.withColumn("_chunk", chunk)
     source = (headers if headers is not None else classified).select("src_file", "line_no", "header_item")
-    last_header = F.max(
-        F.when(F.col("header_item").isNotNull(), F.struct(F.col("line_no"), F.col("header_item").alias("item")))
-    )
-    summary = source.withColumn("_chunk", chunk).groupBy("src_file", "_chunk").agg(last_header["item"].alias("_chunk_last"))
+    # Every chunk gets a row (null when it holds no header); max_by skips the null orderings of
+    # other lines and keeps the summary a hash aggregate.
+    last_header = F.max_by("header_item", F.when(F.col("header_item").isNotNull(), F.col("line_no")))
+    summary = source.withColumn("_chunk", chunk).groupBy("src_file", "_chunk").agg(last_header.alias("_chunk_last"))
     earlier = Window.partitionBy("src_file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         "src_file", "_chunk", F.last("_chunk_last", ignorenulls=True).over(earlier).alias("_carry")
@@ -203,7 +203,9 @@ def valid_ratings(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> D
     """Valid ratings with their item: ``line_id, src_file, line_no, item_id, user_id, rating,
     rating_exact, rated_on``. Repeated lines are kept; ``item_id`` is null before any header."""
     classified = classify_dump(lines)
-    with_items = attach_items(classified.where(F.col("kind").isin("header", "valid")), chunk_lines, headers=classified)
+    # Lines are kept until after the fill: a filter on ``kind`` before the shuffle would be
+    # evaluated there and the classification again after it. The few other lines cost less.
+    with_items = attach_items(classified, chunk_lines, headers=classified)
     return with_items.where(F.col("kind") == "valid").select(
         "line_id", "src_file", "line_no", "item_id", "user_id", "rating", "rating_exact", "rated_on"
     )

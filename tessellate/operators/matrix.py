@@ -140,13 +140,17 @@ def block_add(a: DataFrame, b: DataFrame, how: str = "outer") -> DataFrame:
 
 def block_sum(cells: DataFrame, rows: int = ROWS, cols: int = COLS) -> DataFrame:
     """Sum any number of matrices (``matrix, i, j, v``, one value per coordinate) as blocks:
-    ``block_i, block_j, n_matrices, data``. Coordinates are summed first and tiled once."""
-    per_cell = cells.groupBy("i", "j").agg(F.sum("v").alias("v"))
-    blocks = to_blocks(per_cell, rows, cols)
-    counts = with_blocks(cells, rows, cols).groupBy("block_i", "block_j").agg(
-        F.count_distinct("matrix").alias("n_matrices")
-    )
-    return blocks.join(counts, ["block_i", "block_j"]).select("block_i", "block_j", "n_matrices", "data")
+    ``block_i, block_j, n_matrices, data``. Coordinates are summed first and tiled once.
+
+    The cells are partitioned by block once. Each coordinate's sum carries the set of matrices
+    that hold it, and the tiling aggregate merges those sets, so the input is read once and
+    nothing after the block partitioning shuffles again.
+    """
+    keys = ["block_i", "block_j"]
+    blocked = with_blocks(cells, rows, cols).repartition(*keys)
+    per_cell = blocked.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"), F.collect_set("matrix").alias("_m"))
+    blocks = _tile(per_cell, rows, cols, (F.array_distinct(F.flatten(F.collect_list("_m"))).alias("_m"),))
+    return blocks.select("block_i", "block_j", F.size("_m").alias("n_matrices"), "data")
 
 
 def block_density(cells: DataFrame, rows: int = ROWS, cols: int = COLS) -> DataFrame:

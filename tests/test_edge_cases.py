@@ -270,3 +270,17 @@ def test_pair_blocks_match_cell_sums_then_tiling(spark):
     inner = dense(mx.add_pair_blocks(cells, how="inner"))
     assert inner[(0, 0)][0] == 3.5 and inner[(0, 0)][1] == 0.0 and inner[(0, 0)][9999] == -1.0
     assert inner[(1, 1)][20 * 100 + 30] == 3.0 and inner[(1, 1)][99 * 100 + 1] == 6.0
+
+
+def test_block_sum_counts_matrices_and_adds_every_one(spark):
+    rows = [("A", 0, 0, 1.0), ("B", 0, 0, 2.0), ("C", 0, 0, 4.0), ("A", 0, 5, 1.5), ("B", 250, 0, 3.0),
+            ("C", 250, 1, 0.0), ("A", 199, 199, 7.0), ("C", 100, 100, -2.0)]
+    cells = spark.createDataFrame(rows, "matrix string, i long, j long, v double")
+    got = {(r.block_i, r.block_j): (r.n_matrices, list(r.data)) for r in mx.block_sum(cells).collect()}
+    want = {}
+    for name, i, j, v in rows:
+        n, data, seen = want.setdefault((i // 100, j // 100), (0, [0.0] * 10000, set()))
+        data[(i % 100) * 100 + j % 100] += v
+        seen.add(name)
+        want[(i // 100, j // 100)] = (len(seen), data, seen)
+    assert got == {k: (n, data) for k, (n, data, _) in want.items()}

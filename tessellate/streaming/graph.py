@@ -1,10 +1,12 @@
 """Streaming connected components over adjacency lines as they land.
 
 The state is a versioned vertex table ``id, label``, one version per micro-batch. Each batch
-links every known vertex to its label (a forest of stars that has the same components as all
-links seen so far) together with the batch's new links, and runs the batch components job over
-that graph. A new link can therefore merge components and relabel earlier vertices. A replayed
-batch rebuilds its version from the previous one, so restarts give the same final labels.
+finds the components that hold one of its vertices, links every member of those to its label
+(a forest of stars with the same components as all links seen so far) together with the
+batch's new links, and runs the batch components job over that graph only. A new link can
+therefore merge components and relabel earlier vertices, while untouched components keep their
+labels without being iterated over. A replayed batch rebuilds its version from the previous
+one, so restarts give the same final labels.
 """
 
 from __future__ import annotations
@@ -54,14 +56,20 @@ def run_components_stream(
         new_ids = vertex_table(adjacency).select(F.col("vertex_id").alias("id"))
         previous = latest_labels(spark, state, before=batch_id)
         if previous is not None:
-            stars = previous.where(F.col("id") != F.col("label")).select(
+            # Only components holding a vertex of this batch can change. Their members are
+            # relabelled over their stars plus the new links; every other label is copied.
+            touched = previous.join(new_ids, "id", "left_semi").select("label").distinct()
+            affected = previous.join(touched, "label", "left_semi")
+            kept = previous.join(touched, "label", "left_anti").select("id", "label")
+            stars = affected.where(F.col("id") != F.col("label")).select(
                 F.col("id").alias("hi"), F.col("label").alias("lo")
             )
             links = new_links.unionByName(stars).distinct()
-            ids = new_ids.unionByName(previous.select("id")).distinct()
+            ids = new_ids.unionByName(affected.select("id")).distinct()
+            labels = kept.unionByName(connected_components(links, ids))
         else:
-            links, ids = new_links, new_ids.distinct()
-        connected_components(links, ids).write.mode("overwrite").parquet(_version(state, batch_id))
+            labels = connected_components(new_links, new_ids.distinct())
+        labels.write.mode("overwrite").parquet(_version(state, batch_id))
 
     stream = read_landing(spark, landing, schema, files_per_trigger)
     run_to_changelog(stream, f"{state}/{LABELS}", output_mode="append", per_batch=merge)

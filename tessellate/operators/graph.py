@@ -140,6 +140,11 @@ class Links:
         # from the short lineage of the scan.
         self.table = table.persist(StorageLevel.MEMORY_AND_DISK)
 
+    def release(self) -> None:
+        """Drop the cached edges and fan-outs once the rounds that read them are stored."""
+        self.table.unpersist()
+        self.fan.unpersist()
+
     def with_fan(self, state: DataFrame) -> DataFrame:
         """Add each vertex's fan-out (1 for vertices without out-edges) to ``state``."""
         return state.join(self.fan, "id", "left").withColumn("fan", F.coalesce("fan", F.lit(1)))
@@ -279,7 +284,10 @@ def propagate_min_label(
         return False
 
     observing = on_round is not None or on_changes is not None or max_rounds is None
-    final = _min_rounds(links, start, lambda v: v, max_rounds, per_job, observe if observing else None)
+    try:
+        final = _min_rounds(links, start, lambda v: v, max_rounds, per_job, observe if observing else None)
+    finally:
+        links.release()
     return final.select("id", F.col("value").alias("label"), "has_line")
 
 
@@ -317,21 +325,24 @@ def pregel(
         "changed", F.lit(True)
     )
     done = 0
-    with static_plans(edges.sparkSession):
-        while max_rounds is None or done < max_rounds:
-            k = rounds_per_job if max_rounds is None else min(rounds_per_job, max_rounds - done)
-            current = state
-            for _ in range(k):
-                step = superstep(current, links, F.when(F.col("changed"), send(F.col("attr"))), merge, ["attr"])
-                received = F.col("msg").isNotNull()
-                new = F.when(received, update(F.col("attr"), F.col("msg"))).otherwise(F.col("attr"))
-                current = step.select(
-                    "id", "fan", new.alias("attr"), (received & ~new.eqNullSafe(F.col("attr"))).alias("changed")
-                )
-            state = _stored(current)
-            done += k
-            if state.where("changed").isEmpty():
-                break
+    try:
+        with static_plans(edges.sparkSession):
+            while max_rounds is None or done < max_rounds:
+                k = rounds_per_job if max_rounds is None else min(rounds_per_job, max_rounds - done)
+                current = state
+                for _ in range(k):
+                    step = superstep(current, links, F.when(F.col("changed"), send(F.col("attr"))), merge, ["attr"])
+                    received = F.col("msg").isNotNull()
+                    new = F.when(received, update(F.col("attr"), F.col("msg"))).otherwise(F.col("attr"))
+                    current = step.select(
+                        "id", "fan", new.alias("attr"), (received & ~new.eqNullSafe(F.col("attr"))).alias("changed")
+                    )
+                state = _stored(current)
+                done += k
+                if state.where("changed").isEmpty():
+                    break
+    finally:
+        links.release()
     return state.select("id", "attr")
 
 
@@ -408,7 +419,10 @@ def hop_distances(
     start = adjacency.with_fan(
         vertices.select("id", F.when(is_source, F.lit(0)).alias("value"), is_source.alias("changed"))
     )
-    final = _min_rounds(adjacency, start, lambda v: v + 1, None, rounds_per_job)
+    try:
+        final = _min_rounds(adjacency, start, lambda v: v + 1, None, rounds_per_job)
+    finally:
+        adjacency.release()
     return final.where(F.col("value").isNotNull()).select("id", F.col("value").alias("hops"))
 
 
@@ -436,14 +450,18 @@ def pagerank(
     state = graph.with_fan(
         vertices.select("id").join(out_deg, "id", "left").select("id", F.coalesce("out", F.lit(0)).alias("out"))
     )
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
-    n = state.count()
+    start = state.persist(StorageLevel.MEMORY_AND_DISK)
+    n = start.count()
     if n == 0:
-        return state.select("id", F.lit(0.0).alias("rank"))
+        return start.select("id", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
-    state = state.select("id", "fan", "out", F.lit(base).alias("x"), F.lit(base).alias("prev"))
-    with static_plans(links.sparkSession):
-        state = _power_rounds(state, graph, base, damping, tol, max_iter, iters_per_job)
+    state = start.select("id", "fan", "out", F.lit(base).alias("x"), F.lit(base).alias("prev"))
+    try:
+        with static_plans(links.sparkSession):
+            state = _power_rounds(state, graph, base, damping, tol, max_iter, iters_per_job)
+    finally:
+        start.unpersist()
+        graph.release()
     total = state.select(F.sum("x")).scalar()
     return state.select("id", (F.col("x") / total).alias("rank"))
 

@@ -284,3 +284,17 @@ def test_block_sum_counts_matrices_and_adds_every_one(spark):
         seen.add(name)
         want[(i // 100, j // 100)] = (len(seen), data, seen)
     assert got == {k: (n, data) for k, (n, data, _) in want.items()}
+
+
+def test_pregel_on_salted_hot_sources_matches_plain_layout(spark):
+    # Vertex 0 lists every other vertex, so a tiny per-key edge limit salts it.
+    lines = _random_lines(3, 120)
+    lines[0] = ",".join(str(v) for v in range(120))
+    edges, vertices = _graph(spark, lines)
+    start = vertices.select("id", (F.col("id") * 7 % 11).alias("attr"))
+    runs = [
+        g.pregel(edges, start, None, lambda a, m: F.greatest(a, m), lambda a: a, "max", max_edges_per_key=limit)
+        for limit in (1 << 20, 4)
+    ]
+    plain, salted = ({r.id: r.attr for r in run.collect()} for run in runs)
+    assert salted == plain and plain[5] == 10

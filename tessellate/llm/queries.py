@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.llm import decontamination, mixing
+from tessellate.llm import decontamination, mixing, near_duplicates
 from tessellate.session import read_table
 
 
@@ -26,3 +26,11 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the words that a mix of all sources by weight takes from it."""
     mixed = mixing.mix_sources(read_table(spark, tables, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its group of near duplicates and whether it is the one to keep."""
+    found = near_duplicates.find_near_duplicates(read_table(spark, tables, "documents"))
+    return found.select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )

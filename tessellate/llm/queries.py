@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.llm import decontamination, mixing, near_duplicates
-from tessellate.session import read_table
+from tessellate.llm import decontamination, mixing, near_duplicates, token_files
+from tessellate.session import read_table, scratch_path
 
 
 def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,3 +36,14 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def token_checksums(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token files and return where each lies in them, with a checksum.
+
+    ``tokenizer`` is a file of the tokenizers library, by default one in the folder TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables, "documents"), path, tokenizer, end_id=2)
+    return token_files.document_checksums(spark, path).withColumnRenamed("n_ids", "n_tokens")

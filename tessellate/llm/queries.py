@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.llm import decontamination, mixing, near_duplicates, token_files
+from tessellate.llm import decontamination, language, line_dedup, mixing, near_duplicates, token_files, toxicity
 from tessellate.session import read_table, scratch_path
 
 
@@ -38,12 +38,48 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def token_checksums(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
-    """Write all documents as token files and return where each lies in them, with a checksum.
+def checked_token_files(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write ``documents`` as token files and return where each lies in them, with a checksum.
 
     ``tokenizer`` is a file of the tokenizers library, by default one in the folder TOKENIZER_DIR.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = scratch_path(spark, "token-files")
-    token_files.write_token_files(read_table(spark, tables, "documents"), path, tokenizer, end_id=2)
+    token_files.write_token_files(documents, path, tokenizer, end_id=2)
     return token_files.document_checksums(spark, path).withColumnRenamed("n_ids", "n_tokens")
+
+
+def token_checksums(spark: SparkSession, tables: str) -> DataFrame:
+    """The folder's documents as token files, read back."""
+    return checked_token_files(spark, read_table(spark, tables, "documents"))
+
+
+def _held_out(doc_id: Column) -> Column:
+    """Every fifth document, by a checksum of its id, is never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, tables: str) -> toxicity.ToxicityModel:
+    """A model of the folder's toxicity labels, without the held-out ones."""
+    labels = read_table(spark, tables, "labels").select("doc_id", "toxic").where(~_held_out(F.col("doc_id")))
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    return toxicity.fit_toxicity(documents.join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, how likely its text would be labelled toxic."""
+    model = toxicity_model(spark, tables)
+    scored = read_table(spark, tables, "documents").select(
+        "doc_id", _held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per page its likeliest language and how likely it is."""
+    return language.identify_languages(read_table(spark, tables, "pages"), read_table(spark, tables, "documents"))
+
+
+def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """All lines that repeat an earlier one, with where that is."""
+    return line_dedup.find_repeated_lines(read_table(spark, tables, "documents"))

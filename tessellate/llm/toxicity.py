@@ -103,10 +103,10 @@ def text_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     distinct, places = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
     single = np.fromiter((len(w) == 1 for w in distinct), bool, len(distinct))[places] if distinct else np.zeros(0, bool)
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], single.astype(np.int8), [0]])))
+    edges = np.flatnonzero(np.diff(np.concatenate([[-2], np.where(single, owner, -1), [-2]])))
     joined, whose = [], []
-    for a, b in zip(edges[::2], edges[1::2]):
-        if b - a >= 3 and owner[a] == owner[b - 1]:
+    for a, b in zip(edges[:-1], edges[1:]):  # runs of equal kind within one text
+        if b - a >= 3 and single[a]:
             joined.append("".join(distinct[p] for p in places[a:b]))
             whose.append(owner[a])
     places = np.concatenate([places, len(distinct) + np.arange(len(joined))])

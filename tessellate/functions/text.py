@@ -14,18 +14,18 @@ RATING_TRIM = " \t\r\ufeff"
 LINE_TRIM = " \t\r"
 
 # An integer: optional sign, then digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A non-negative integer: digits only.
-NATURAL_PATTERN = r"^[0-9]+$"
+NATURAL_PATTERN = r"^[0-9]+\z"
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A decimal number that may carry an exponent, as in 7.5e1 or .5E-3.
-SCIENTIFIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SCIENTIFIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A calendar date in the form YYYY-MM-DD.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Exact type for ratings: sums and tenths buckets are computed without rounding.
-EXACT_RATING = "decimal(18,6)"
+EXACT_RATING = "decimal(24,10)"
 
 
 def trim_chars(col: Column, chars: str) -> Column:

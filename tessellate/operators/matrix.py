@@ -150,7 +150,7 @@ def block_sum(cells: DataFrame, rows: int = ROWS, cols: int = COLS) -> DataFrame
     blocked = with_blocks(cells, rows, cols).repartition(*keys)
     per_cell = blocked.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"), F.collect_set("matrix").alias("_m"))
     blocks = _tile(per_cell, rows, cols, (F.array_distinct(F.flatten(F.collect_list("_m"))).alias("_m"),))
-    return blocks.select("block_i", "block_j", F.size("_m").alias("n_matrices"), "data")
+    return blocks.select("block_i", "block_j", F.size("_m").cast("long").alias("n_matrices"), "data")
 
 
 def block_density(cells: DataFrame, rows: int = ROWS, cols: int = COLS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessellate.functions.arith import tenths_bucket
+from tessellate.session import scratch_path
 
 
 def user_average(ratings: DataFrame, rounding: str = "floor", scale: int = 10) -> DataFrame:
@@ -53,10 +54,14 @@ def first_ranks(df: DataFrame, n: int, order: list, rank_col: str = "rank") -> D
 def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
     """A 1-based position of every row in a total ``order``, computed without a single task.
 
-    The sort is range-partitioned; each partition numbers its own rows, and the offsets come
-    from a table of per-partition counts (one row per partition).
+    The sorted rows are stored with the number of their partition, so numbering and counting see
+    the same partitions. Each partition numbers its own rows, and the offsets come from a table of
+    per-partition counts (one row per partition).
     """
+    path = scratch_path(df.sparkSession, "sorted")
     ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    ordered.write.parquet(path)
+    ordered = df.sparkSession.read.schema(ordered.schema).parquet(path)
     local = ordered.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

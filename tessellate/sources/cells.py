@@ -24,7 +24,7 @@ from tessellate.functions.text import (
     trim_chars,
 )
 
-STRICT_VALUE_PATTERN = r"^\s*[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
+STRICT_VALUE_PATTERN = r"^\s*[+-]?(NaN|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*\z"
 
 
 def _valid_parts(lines: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def parse_cells_strict(lines: DataFrame) -> DataFrame:
     parts = F.split(strip_trailing_commas(F.col("value")), ",", -1)
     i_text, j_text, v_text = (F.get(parts, k) for k in range(3))
     ok = (
-        F.coalesce(i_text.rlike(r"^[0-9]+$"), F.lit(False))
-        & F.coalesce(j_text.rlike(r"^[0-9]+$"), F.lit(False))
+        F.coalesce(i_text.rlike(r"^[0-9]+\z"), F.lit(False))
+        & F.coalesce(j_text.rlike(r"^[0-9]+\z"), F.lit(False))
         & F.coalesce(v_text.rlike(STRICT_VALUE_PATTERN), F.lit(False))
         & i_text.try_cast("long").isNotNull()
         & j_text.try_cast("long").isNotNull()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tessellate.functions.text import LINE_TRIM, strip_one_trailing_comma, strip_trailing_commas, trim_chars
 
 _FIELD = r"[ \t\r]*[+-]?[0-9]+[ \t\r]*"
-VALID_LINE_PATTERN = rf"^{_FIELD}(,{_FIELD})*$"
-STRICT_LINE_PATTERN = r"^[+-]?[0-9]+(,[+-]?[0-9]+)*$"
+VALID_LINE_PATTERN = rf"^{_FIELD}(,{_FIELD})*\z"
+STRICT_LINE_PATTERN = r"^[+-]?[0-9]+(,[+-]?[0-9]+)*\z"
 
 
 def _ids(text: F.Column) -> F.Column:

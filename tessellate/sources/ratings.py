@@ -33,8 +33,8 @@ from tessellate.functions.text import (
 # it bounds the rows one task sorts, however large a single dump file is.
 DEFAULT_CHUNK_LINES = 1 << 16
 
-HEADER_PATTERN = r"^([+-]?[0-9]+):$"
-STRICT_NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
+HEADER_PATTERN = r"^([+-]?[0-9]+):\z"
+STRICT_NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*\z"
 
 
 def _fail_unless(ok: Column, message: Column) -> Column:

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tessellate.session import path_exists
+
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files that arrive in ``landing``."""
@@ -55,7 +56,6 @@ def run_to_changelog(
 
 def read_changelog(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All batches written to a changelog table (empty if none has been written)."""
-    try:
-        return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
-    except AnalysisException:
+    if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())

@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
+from tessellate.operators.ratings import user_average
 from tessellate.plans import graph, matrix, ratings
+from tessellate.sources.ratings import parse_permissive
 
 
 def _write(spark, folder, name, rows, schema):
@@ -15,14 +17,14 @@ def _write(spark, folder, name, rows, schema):
 @pytest.fixture()
 def clean_tables(spark, tmp_path):
     folder = str(tmp_path)
-    # Made-up rating dump: two items, integer ratings only.
-    lines = ["32:", "10,1,2022-01-01", "10,2,2022-01-02", "10,2,2022-01-03", "11,4,2022-01-04", "33:", "11,1,2022-02-01",
-             "12,3,2022-02-02", "12,2,2022-02-03", "12,3,2022-02-04"]
+    # A rating dump made up for the test: means 13/3, 3, 7/2 and 3.
+    lines = ["71:", "501,5,2020-05-01", "501,4,2020-05-02", "502,3,2020-05-03", "503,2,2020-05-04", "72:", "501,4,2020-06-01",
+             "503,5,2020-06-02", "504,3,2020-06-03"]
     _write(spark, folder, "rating_lines", [(i, "d.txt", i + 1, v) for i, v in enumerate(lines)],
            "line_id long, src_file string, line_no long, value string")
-    adjacency = ["3,2,1", "2,4,3", "1,3,4,6", "5,6", "6,5,7,1", "0,8,9", "4,2,1", "8,0", "9,0", "7,6"]
+    adjacency = ["2,7", "7,2,11", "11,7", "5,8", "8,5,4", "4,8", "20,21", "21,20"]
     _write(spark, folder, "link_lines", [(i, "g.csv", v) for i, v in enumerate(adjacency)], "line_id long, src_file string, value string")
-    cells = [(0, "M", "0,0,87.892"), (1, "M", "3,2,88.29"), (2, "N", "0,0,35.742"), (3, "N", "1,1,0.0625")]
+    cells = [(0, "M", "0,0,1.5"), (1, "M", "3,2,7.25"), (2, "N", "0,0,2.125"), (3, "N", "1,1,0.5")]
     _write(spark, folder, "cell_lines", cells, "line_id long, matrix string, value string")
     return folder
 
@@ -30,9 +32,9 @@ def clean_tables(spark, tmp_path):
 def test_histogram_text_jobs(spark, clean_tables, tmp_path):
     out = str(tmp_path / "hist")
     got = sorted(tuple(r) for r in ratings.ratings_histogram_lenient(spark, clean_tables, out).collect())
-    assert got == [(1.6, 1), (2.5, 1), (2.6, 1)]
+    assert got == [(3.0, 2), (3.5, 1), (4.3, 1)]
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part"))
-    assert text == "1.6 1\n2.5 1\n2.6 1\n"
+    assert text == "3.0 2\n3.5 1\n4.3 1\n"
     two = sorted(tuple(r) for r in ratings.ratings_histogram_two_stage(spark, clean_tables, str(tmp_path / "two")).collect())
     assert two == got
     strict = sorted(tuple(r) for r in ratings.ratings_histogram_strict(spark, clean_tables).collect())
@@ -41,7 +43,7 @@ def test_histogram_text_jobs(spark, clean_tables, tmp_path):
 
 def test_graph_text_jobs(spark, clean_tables, tmp_path):
     sizes = sorted(tuple(r) for r in graph.label_groups_inherit(spark, clean_tables, str(tmp_path / "g")).collect())
-    assert sizes == [(0, 3), (1, 7)]
+    assert sizes == [(2, 3), (4, 3), (20, 2)]
     assert sorted(tuple(r) for r in graph.label_groups_zero_fill(spark, clean_tables, str(tmp_path / "z")).collect()) == sizes
     assert sorted(tuple(r) for r in graph.label_groups_by_line(spark, clean_tables, str(tmp_path / "l")).collect()) == sizes
     rounds = [os.path.basename(p) for p in sorted(os.listdir(tmp_path / "g" / "state"))]
@@ -51,11 +53,11 @@ def test_graph_text_jobs(spark, clean_tables, tmp_path):
 def test_matrix_text_jobs(spark, clean_tables, tmp_path):
     out = str(tmp_path / "m")
     blocks = matrix.matrix_sum_tab_text(spark, clean_tables, out).collect()
-    assert len(blocks) == 1 and blocks[0].data[0] == pytest.approx(123.634)
+    assert len(blocks) == 1 and blocks[0].data[0] == pytest.approx(3.625)
     text = "".join(open(os.path.join(out, "text", f)).read() for f in sorted(os.listdir(os.path.join(out, "text"))) if f.startswith("part"))
     lines = text.split("\n")
     assert lines[0] == "0\t0\t" and len(lines) == 103 and lines[101] == ""
-    assert lines[1].startswith("\t123.634\t0.000") and lines[2].startswith("\t0.000\t0.063")
+    assert lines[1].startswith("\t3.625\t0.000") and lines[2].startswith("\t0.000\t0.500")
     tuple_out = str(tmp_path / "t")
     matrix.matrix_sum_tuple_text(spark, clean_tables, tuple_out)
     text = "".join(open(os.path.join(tuple_out, "text", f)).read() for f in os.listdir(os.path.join(tuple_out, "text")) if f.startswith("part"))
@@ -69,3 +71,31 @@ def test_matrix_text_jobs(spark, clean_tables, tmp_path):
 def test_strict_jobs_fail_on_the_dirty_tables(spark, sf001, job):
     with pytest.raises(PySparkException, match="unparsable"):
         job(spark, sf001).collect()
+
+
+@pytest.mark.parametrize(
+    "job, table, line",
+    [
+        (ratings.ratings_read_strict, "rating_lines", "1\r,4"),
+        (ratings.ratings_histogram_strict, "rating_lines", "1\r,4"),
+        (ratings.ratings_histogram_two_stage, "rating_lines", "1,4\r"),
+        (graph.label_groups_inherit, "link_lines", "1,2\r"),
+        (matrix.matrix_sum_tab_text, "cell_lines", "1\r,2,3.5"),
+        (matrix.matrix_sum_tab_text, "cell_lines", "1,2,Infinity"),
+    ],
+)
+def test_one_bad_line_fails_a_strict_job(spark, clean_tables, tmp_path, job, table, line):
+    rows = {
+        "rating_lines": ([(0, "d.txt", 1, "71:"), (1, "d.txt", 2, line)], "line_id long, src_file string, line_no long, value string"),
+        "link_lines": ([(0, "g.csv", "1,2"), (1, "g.csv", line)], "line_id long, src_file string, value string"),
+        "cell_lines": ([(0, "M", "0,0,1.5"), (1, "M", line)], "line_id long, matrix string, value string"),
+    }[table]
+    _write(spark, clean_tables, table, *rows)
+    with pytest.raises(PySparkException, match="unparsable"):
+        job(spark, clean_tables).collect()
+
+
+def test_ratings_keep_long_decimals(spark):
+    rows = spark.createDataFrame([("1,2.9999999",), ("2,1234567890123",)], "value string")
+    got = {r.user_id: r.bucket for r in user_average(parse_permissive(rows)).collect()}
+    assert got == {1: 29, 2: 12345678901230}

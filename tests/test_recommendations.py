@@ -36,3 +36,9 @@ def test_top_unrated_matches_brute_force(spark):
         mine = {i for u, i in rated if u == user}
         expected = sorted((i for i in items if i not in mine), key=rank_of.get)[:10]
         assert [i for _, i in sorted(got.get(user, []))] == expected
+
+
+def test_positions_are_unique_over_several_partitions(spark):
+    wide = spark.range(300_000).select("id", F.repeat(F.lit("x"), 100).alias("text"))
+    got = global_row_number(wide, [F.xxhash64("id"), F.col("id")], "n").agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(got) == (300_000, 1, 300_000)

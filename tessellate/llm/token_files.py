@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tessellate.llm import range_coder
 
-SEGMENT_IDS = 8_000_000
-KNOWN_WORDS = 1_000_000
+SEGMENT_IDS = 3_000_000
+KNOWN_WORDS = 400_000
 SEGMENT = "shard int, segment int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"
 DECODED = "shard int, segment int, doc_id bigint, first bigint, ids array<int>"
 CHECKSUMS = "shard int, segment int, doc_id bigint, first bigint, n_ids bigint, ids_crc32 bigint"

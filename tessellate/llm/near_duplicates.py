@@ -118,8 +118,8 @@ def find_near_duplicates(documents: DataFrame, percent: int = 75, pivot_rounds:
     cut into 32 bands; classes that agree in a band share a bucket. A pair exactly at the limit
     misses all buckets with probability 5e-6. Buckets are not expanded into pairs: every member
     is checked against one pivot, again with other pivots while a bucket still holds several
-    components, and only for members of different components in one bucket are the remaining
-    pairs formed, less those that the sketches show to be far apart.
+    components. Only then are pairs formed, of members of different components in one bucket, and
+    only those whose sizes, scarce shingles and sketches leave a link possible.
     """
     text_key = F.xxhash64(F.col("text"), F.col("text").isNull())
     rows = stored(
@@ -158,7 +158,7 @@ def find_near_duplicates(documents: DataFrame, percent: int = 75, pivot_rounds:
                 F.col("pivot.id").alias("a"), F.col("id").alias("b")
             )
         else:
-            pairs = _remaining(mixed.select("band", "registers", "id", "label"), classes, percent)
+            pairs = _remaining(mixed.select("band", "registers", "id", "label"), classes, sets, percent)
         found = stored(_links(pairs.distinct(), sets, percent), "links")
         links = found if links is None else links.unionByName(found)
         if found.isEmpty():
@@ -173,21 +173,50 @@ def find_near_duplicates(documents: DataFrame, percent: int = 75, pivot_rounds:
     return result.select("doc_id", "text_key", "n_shingles", own.alias("component_id"))
 
 
-def _remaining(mixed: DataFrame, classes: DataFrame, percent: int, margin: float = 0.2) -> DataFrame:
-    """Pairs of different components in one bucket, unless size or sketch rules a link out.
+def _remaining(mixed: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, scarce: int = 8, margin: float = 0.2) -> DataFrame:
+    """Pairs of different components in one bucket that may still be links.
 
-    ``margin`` is five standard errors of the estimate.
+    Edited copies of one text can fill a bucket and yet be just too far apart. Their edits leave
+    shingles that at most ``scarce`` of the sets hold. Two sets have at most those scarce ones in
+    common that both hold, and as many others as the set with fewer others has. That bound loses
+    no link. Pairs with a scarce shingle in common are found by it, at most ``scarce`` to a
+    shingle; all others are found in the buckets, among sets that have enough other shingles.
+    There, sketches must agree to ``margin``, five standard errors of the estimate.
     """
-    described = mixed.join(classes.select("id", "sketch", "n"), "id")
-    a = described.select("band", "registers", *[F.col(c).alias(f"{c}_a") for c in ("id", "label", "sketch", "n")])
-    b = described.select("band", "registers", *[F.col(c).alias(f"{c}_b") for c in ("id", "label", "sketch", "n")])
-    near = (
-        (F.col("label_a") < F.col("label_b"))
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        & (estimated_likeness(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - margin)
+    ids = mixed.select("id", "label").distinct()
+    parts = sets.join(ids, "id").select("id", F.explode("shingles").alias("shingle"))
+    held = parts.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") <= scarce)
+    rare = stored(parts.join(held, "shingle"), "scarce-shingles")
+    described = stored(
+        ids.join(classes.select("id", "sketch", "n"), "id")
+        .join(rare.groupBy("id").agg(F.count(F.lit(1)).alias("rare")), "id", "left")
+        .withColumn("others", F.col("n") - F.coalesce("rare", F.lit(0))).drop("rare"),
+        "described-sets",
     )
-    keys = (a["band"] == b["band"]) & (a["registers"] == b["registers"])
-    return a.join(b, keys & near).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+    def sides(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+        own = [c for c in rows.columns if c not in keys]
+        return tuple(rows.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in own]) for side in "ab")
+
+    def may_link(common: Column) -> Column:
+        return (100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))
+
+    others = F.least("others_a", "others_b")
+    ordered = F.col("label_a") < F.col("label_b")
+    a, b = sides(rare.where("holders > 1").select("shingle", "id").join(described.drop("sketch"), "id"), ["shingle"])
+    by_shingle = (
+        a.join(b, (a["shingle"] == b["shingle"]) & ordered)
+        .groupBy("id_a", "id_b", "n_a", "n_b", "others_a", "others_b").agg(F.count(F.lit(1)).alias("shared"))
+        .where(may_link(F.col("shared") + others))
+    )
+    full = described.where(100 * F.col("others") >= percent * F.col("n"))
+    a, b = sides(mixed.drop("label").join(full, "id"), ["band", "registers"])
+    first_band = F.array_position(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), True) - 1
+    near = ordered & may_link(others) & (first_band == a["band"]) & (
+        estimated_likeness(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - margin
+    )
+    by_bucket = a.join(b, (a["band"] == b["band"]) & (a["registers"] == b["registers"]) & near)
+    return by_shingle.select("id_a", "id_b").unionByName(by_bucket.select("id_a", "id_b")).toDF("a", "b")
 
 
 def keep_one_each(documents: DataFrame, percent: int = 75) -> DataFrame:

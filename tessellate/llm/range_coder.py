@@ -14,7 +14,7 @@ import zlib
 
 import numpy as np
 
-BLOCK = 8192
+BLOCK = 2048  # short blocks make wide numpy steps
 ID_BITS = 18
 SHARE_BITS = 12
 CONTEXT_BITS = 9

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -62,6 +63,7 @@ class WordTokenizer:
 def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     shard, segment = TaskContext.get().partitionId(), 0
     schema = pa.schema([("shard", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("blocks", pa.list_(pa.binary()))])
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads of its own only cost time
     encoder = WordTokenizer(tokenizer)
     docs, lengths, parts, size = [], [], [], 0
 

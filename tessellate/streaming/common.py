@@ -19,7 +19,10 @@ from tessellate.session import path_exists
 
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files that arrive in ``landing``."""
+    """A stream over the Parquet files that arrive in ``landing``.
+
+    A batch takes all files that have arrived, or ``files_per_trigger`` of them at most.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

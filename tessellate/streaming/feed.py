@@ -30,7 +30,7 @@ def _event_updates(stream: DataFrame) -> DataFrame:
     return stream.groupBy("event_id").agg(F.min(F.struct("received_at", *_OTHERS)).alias("first"))
 
 
-def run_event_stream(spark: SparkSession, landing: str, schema: StructType, state: str, files_per_trigger: int = 1) -> None:
+def run_event_stream(spark: SparkSession, landing: str, schema: StructType, state: str, files_per_trigger: int | None = None) -> None:
     """Deduplicate the events that have landed so far into ``state/events``."""
     run_to_changelog(_event_updates(read_landing(spark, landing, schema, files_per_trigger)), f"{state}/{EVENTS}")
 

@@ -46,7 +46,7 @@ def latest_labels(spark: SparkSession, state: str, before: int | None = None) ->
 
 
 def run_components_stream(
-    spark: SparkSession, landing: str, schema: StructType, state: str, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, schema: StructType, state: str, files_per_trigger: int | None = None
 ) -> None:
     """Fold every link file landed so far into the stored component labels."""
 

@@ -21,7 +21,7 @@ def _latest(cells: DataFrame) -> DataFrame:
     return cells.groupBy("matrix", "i", "j").agg(F.max(F.struct("line_id", "v")).alias("latest"))
 
 
-def run_cell_stream(spark: SparkSession, landing: str, schema: StructType, state: str, files_per_trigger: int = 1) -> None:
+def run_cell_stream(spark: SparkSession, landing: str, schema: StructType, state: str, files_per_trigger: int | None = None) -> None:
     """Keep the latest value of every matrix cell from the lines landed so far."""
     run_to_changelog(_latest(parse_cells(read_landing(spark, landing, schema, files_per_trigger))), f"{state}/{CELLS}")
 

@@ -20,7 +20,7 @@ QUARANTINE = "quarantine"
 RATING_SCHEMA = "line_id long, item_id long, user_id long, rating double, rated_on date"
 
 
-def run_lines_stream(spark: SparkSession, landing: str, schema: StructType, state: str, files_per_trigger: int = 1) -> None:
+def run_lines_stream(spark: SparkSession, landing: str, schema: StructType, state: str, files_per_trigger: int | None = None) -> None:
     """Ingest every dump file landed so far."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:

@@ -356,6 +356,25 @@ def _is_star_forest(links: DataFrame) -> bool:
     return per_vertex.where((F.col("h") > 1) | ((F.col("h") == 1) & (F.col("l") == 1))).isEmpty()
 
 
+def _lowered(links: DataFrame, smallest: DataFrame, n: int) -> DataFrame:
+    """``links`` with each ``lo`` replaced by its smallest neighbour ``m`` from ``smallest``
+    (``hi, m``), where it has one.
+
+    As components contract, most links may share one ``lo``. Fewer than ``n`` ids can each hold
+    over an ``n``-th of all links, so those are broadcast with their ``m``, and their links are
+    dealt by ``hi`` instead of meeting in one task.
+    """
+    heavy = links.groupBy("lo").agg(F.count(F.lit(1)).alias("_links")).where(F.col("_links") * n > links.count())
+    heavy = heavy.join(smallest, F.col("lo") == smallest["hi"], "left").select(
+        F.col("lo").alias("_heavy"), F.col("m").alias("_heavy_m")
+    )
+    smallest = smallest.select(F.col("hi").alias("_key"), "m")
+    marked = links.join(F.broadcast(heavy), F.col("lo") == F.col("_heavy"), "left")
+    is_heavy = F.col("_heavy").isNotNull()
+    dealt = marked.withColumn("_key", F.when(is_heavy, F.col("hi")).otherwise(F.col("lo"))).join(smallest, "_key", "left")
+    return dealt.select("hi", F.coalesce(F.when(is_heavy, F.col("_heavy_m")).otherwise(F.col("m")), "lo").alias("lo"))
+
+
 def connected_components(links: DataFrame, vertices: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each vertex with the smallest id of its connected component: ``id, label``.
 
@@ -380,10 +399,7 @@ def connected_components(links: DataFrame, vertices: DataFrame, max_rounds: int
             raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
         # Large star: every larger neighbour of u links to the smallest of u and its neighbours.
         smallest = current.groupBy("hi").agg(F.min("lo").alias("m"))
-        large = by_hi(
-            current.join(smallest.select(F.col("hi").alias("lo"), "m"), "lo", "left")
-            .select("hi", F.coalesce("m", "lo").alias("lo"))
-        )
+        large = by_hi(_lowered(current, smallest, n))
         # Small star: u and its smaller neighbours link to the smallest of them. The minimum is a
         # window over the ``hi`` partitions; the row holding it links ``hi`` itself, once.
         pointed = large.withColumn("m", F.min("lo").over(Window.partitionBy("hi")))

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tessellate.llm.text import stored
 
-SPACES = r"\s+"
+SPACES = " \t\n\x0b\f\r"
 
 
 def _lines(documents: DataFrame) -> DataFrame:
     """``doc_id, line_no, key, words`` of all lines with a word; ``words`` are hashes."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.transform(F.split(F.trim(F.regexp_replace("line", SPACES, " ")), " "), lambda w: F.xxhash64(w))
-    return lines.where(F.col("line").rlike(r"\S")).select("doc_id", "line_no", words.alias("words")).select(
+    trimmed = lines.select("doc_id", "line_no", F.btrim("line", F.lit(SPACES)).alias("line")).where("line != ''")
+    words = F.transform(F.split("line", f"[{SPACES}]+"), lambda w: F.xxhash64(w))
+    return trimmed.select("doc_id", "line_no", words.alias("words")).select(
         "doc_id", "line_no", F.xxhash64("words").alias("key"), "words"
     )
 
@@ -80,11 +81,12 @@ def find_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame
     in that word alone; a whole line equal to another's variant lacks one word. Each group needs
     only its earliest line, so no pairs are formed.
     """
-    lines = _lines(documents.where("doc_id is not null"))
+    parsed = _lines(documents.where("doc_id is not null"))
     n = F.size("words")
     halves = [h.alias(f"half_{i}") for i, h in enumerate(_halves(F.col("words"), n))]
+    lines = stored(parsed.select("doc_id", "line_no", "key", n.alias("n"), *halves), "line-keys")
     distinct = stored(
-        lines.select("doc_id", "line_no", "key", n.alias("n"), *halves).groupBy("key").agg(
+        lines.groupBy("key").agg(
             F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("times"), F.first("n").alias("n"),
             *[F.first(f"half_{i}").alias(f"half_{i}") for i in range(4)],
         ),
@@ -94,7 +96,7 @@ def find_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame
     shared = half.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("half")
     likely = stored(half.join(shared, "half").select("key").distinct(), "likely-lines")
     texts = stored(
-        lines.select("doc_id", "line_no", "key", "words").join(distinct.select("key", "first", "n").join(likely, "key"), "key")
+        parsed.join(distinct.select("key", "first", "n").join(likely, "key"), "key")
         .where((F.col("doc_id") == F.col("first.doc_id")) & (F.col("line_no") == F.col("first.line_no")))
         .select("key", "first", "n", "words").dropDuplicates(["key"]),
         "line-words",

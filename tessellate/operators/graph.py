@@ -459,7 +459,7 @@ def pagerank(
     of ``x(v) = (1 - d) / N + d × Σ x(u) / out(u)`` (a linear system without the global ``D``).
     That iteration reads the state once per round, so ``iters_per_job`` rounds run as one plan.
     It stops once the largest relative change of a round is below ``tol``; the remaining error
-    is then about ``tol × d / (1 - d)``. Returns ``id, rank``.
+    is then about ``tol × d / (1 - d)``. Reaching ``max_iter`` raises. Returns ``id, rank``.
     """
     graph = Links(links, max_edges_per_key)
     out_deg = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
@@ -499,5 +499,5 @@ def _power_rounds(state, graph, base, damping, tol, max_iter, iters_per_job) ->
         state = _stored(current)
         worst = state.select(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0]
         if worst is not None and worst < tol:
-            break
-    return state
+            return state
+    raise RuntimeError(f"ranks did not settle within {max_iter} rounds")

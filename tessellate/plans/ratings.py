@@ -175,7 +175,8 @@ def top_items_by_mean(spark: SparkSession, tables: str, n: int = 10, min_ratings
     order = [F.col("mean_rating").desc(), F.col("n_ratings").desc(), F.col("item_id").asc()]
     ranked = ops.first_ranks(stats, n, order)
     titles = read_table(spark, tables, "titles").select("item_id", _clean_title(F.col("title")).alias("title"))
-    return F.broadcast(ranked).join(titles, "item_id", "left").select(
+    own_titles = titles.join(F.broadcast(ranked.select("item_id")), "item_id", "left_semi")  # ``n`` rows at most
+    return ranked.join(F.broadcast(own_titles), "item_id", "left").select(
         "rank", "item_id", "title", "n_ratings", "mean_rating"
     )
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessellate.llm import chat, decontamination, fingerprints, line_dedup, main_text, mixing, near_duplicates, range_coder, toxicity
+from tessellate.llm import chat, decontamination, fingerprints, language, line_dedup, main_text, mixing, near_duplicates, range_coder, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string"
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "an", "el", "ir")]
@@ -115,6 +115,35 @@ def test_toxic_words_are_learned(spark):
     assert (model.margins(pa.array(["so w r e t c h l i n g", "a mu.ckb.rain"])) > model.margins(pa.array([prose(5, 30)]))).all()
 
 
+def held_out_errors(spark, insults, words_of, join):
+    """Wrong scores for unseen texts, every fifth of which holds an insult among other words."""
+    rng = random.Random(4)
+
+    def row(i):
+        words = words_of(i)
+        if i % 5 == 0:
+            words.insert(rng.randrange(len(words)), rng.choice(insults))
+        return join.join(words), int(i % 5 == 0)
+
+    model = toxicity.fit_toxicity(spark.createDataFrame([row(i) for i in range(1, 601)], "text string, toxic int"))
+    unseen = [row(i) for i in range(1001, 1201)]
+    return sum((p >= 0) != y for p, (_, y) in zip(model.slope * model.margins(pa.array([t for t, _ in unseen])) + model.offset, unseen))
+
+
+def test_insults_of_ordinary_words_are_learned(spark):
+    def words_of(i):  # made up; each word of the insult stands in clean texts as well
+        words = prose(i, 40).split()
+        for w in ("waste", "of", "space"):
+            words.insert(random.Random(f"{i}{w}").randrange(40), w)
+        return words
+    assert held_out_errors(spark, ["waste of space"], words_of, " ") <= 4
+
+
+def test_insults_without_spaces_are_learned(spark):
+    letters = [chr(0x4E00 + 7 * i) for i in range(300)]  # made-up text
+    assert held_out_errors(spark, [letters[5] + letters[90]], lambda i: random.Random(i).choices(letters, k=60), "") <= 4
+
+
 def test_main_text_of_unseen_pages(spark):
     def page(i):
         lines = [prose(100 * i + j, 5 + 7 * j) for j in range(3)]

@@ -144,6 +144,14 @@ def test_insults_without_spaces_are_learned(spark):
     assert held_out_errors(spark, [letters[5] + letters[90]], lambda i: random.Random(i).choices(letters, k=60), "") <= 4
 
 
+def test_insults_in_other_alphabets_are_learned(spark):
+    # Made-up words; code points of the insult and of a frequent clean word are equal modulo 3.
+    cyrillic = str.maketrans("abdefgiklmnoprstu", "абдефгиклмнопрсту")
+    insult = "дурила"
+    clean = "".join(chr(ord(c) + 3) for c in insult)
+    assert held_out_errors(spark, [insult], lambda i: [*prose(i, 30).translate(cyrillic).split(), clean], " ") <= 4
+
+
 def test_main_text_of_unseen_pages(spark):
     def page(i):
         lines = [prose(100 * i + j, 5 + 7 * j) for j in range(3)]

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+MATH = frozenset("annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+INLINE = MATH | frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Their content is never text of the page.
-UNSEEN = frozenset("head script style noscript template svg math iframe object select textarea button".split())
+UNSEEN = frozenset("head script style noscript template svg iframe object select textarea button annotation annotation-xml".split())
+# What can stand in a head. Anything else ends a head that is still open, as in browsers.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Tags whose start ends an open tag of the same kind, as browsers do.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 WITHIN = frozenset("ul ol dl table tbody article section main div nav aside header footer form".split())
@@ -48,10 +51,12 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag == "body":
-            self.unseen = 0  # a head without its end
+            self.unseen = 0  # whatever the head left open
         if tag in INLINE:
-            if tag == "br":
+            if tag in ("br", "mtd"):
                 self.parts.append(" ")
         else:
             self.finish()
@@ -77,6 +82,10 @@ class _Blocks(HTMLParser):
             if tag in INLINE and self.open[i][0] not in INLINE:
                 return
 
+    def _leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def _close(self, i: int) -> None:
         for tag, _ in self.open[i:]:
             self.unseen = max(self.unseen - (tag in UNSEEN), 0)
@@ -84,6 +93,8 @@ class _Blocks(HTMLParser):
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if not self.unseen:
             self.parts.append(data)
             self.linked += len(data.strip()) if self.links else 0

@@ -163,5 +163,15 @@ def test_main_text_of_unseen_pages(spark):
     assert [r[0] for r in got] == [t for _, t in unseen] + ["", ""]
 
 
+def test_head_without_its_end_and_formulas():
+    def texts(html):
+        return [b.text for b in main_text.text_blocks(html)]
+    assert texts("<head><title>t</title><noscript><img src=x></noscript><meta name=a><p>one<p>two") == ["one", "two"]
+    assert texts("<html><head><title>t</title>\n words <b>here</b>") == ["words here"]
+    assert texts("<head><template><p>x</p></template><title>t</title></head><body><p>one") == ["one"]
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert texts(f"<article><p>If {formula} holds</p></article>") == ["If x=2 holds"]
+
+
 def test_words_are_split_at_ascii_space_only():
     assert re.findall(mixing.BETWEEN_WORDS, "a b c") == [" "]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -27,17 +28,34 @@ def _trigrams(text: str) -> np.ndarray:
     return ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(49)).astype(np.int64)
 
 
+def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
+            counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
+            counts[lang] += np.bincount(_trigrams(text.as_py()), minlength=BUCKETS)
+    for lang, found in counts.items():
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), pa.array(some), pa.array(found[some])], ["lang", "bucket", "times"])
+
+
 def fit_texts(labelled: DataFrame, most_texts: int = 5_000) -> tuple[list[str], np.ndarray]:
     """Languages and the log-likelihood of each trigram in them.
 
-    ``labelled`` has ``text, lang``, of which at most ``most_texts`` rows are used, chosen by hash.
-    Rows with a null are left out.
+    ``labelled`` has ``text, lang``. Of a language with more than ``most_texts`` different texts
+    about so many are used, chosen by hash; of others all. Copies count once. Rows with a null are
+    left out.
     """
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang").orderBy(F.xxhash64("text")).limit(most_texts)
+    texts = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("key"))
+    sizes = texts.select("key", "lang").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    steps = 1 << 30
+    chosen = texts.join(F.broadcast(sizes), "lang").where(F.pmod("key", F.lit(steps)) * F.col("texts") < F.lit(most_texts * steps))
+    found = chosen.dropDuplicates(["key", "lang"]).select("text", "lang").mapInArrow(_trigram_counts, "lang string, bucket long, times long")
+    sums = found.groupBy("lang", "bucket").agg(F.sum("times").alias("times")).toPandas()
     counts: dict[str, np.ndarray] = {}
-    for text, lang in rows.collect():
-        counts.setdefault(lang, np.full(BUCKETS, 0.1))
-        counts[lang] += np.bincount(_trigrams(text), minlength=BUCKETS)
+    for lang, own in sums.groupby("lang"):
+        counts[lang] = np.full(BUCKETS, 0.1)
+        counts[lang][own.bucket.to_numpy(np.int64)] += own.times.to_numpy(float)
     languages = sorted(counts)
     table = np.stack([np.log(counts[x] / counts[x].sum()) for x in languages]) if languages else np.zeros((0, BUCKETS))
     return languages, table

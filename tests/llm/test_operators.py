@@ -173,5 +173,14 @@ def test_head_without_its_end_and_formulas():
     assert texts(f"<article><p>If {formula} holds</p></article>") == ["If x=2 holds"]
 
 
+def test_every_language_is_learned_from_different_texts(spark):
+    common = [prose(i, 8) for i in range(5)]
+    rare = {f"r{i}": prose(90 + i, 8) for i in range(5)}
+    rows = [(t, "aa") for t in common * 100] + [(t, lang) for lang, t in rare.items()]
+    languages, table = language.fit_texts(spark.createDataFrame(rows, "text string, lang string"), most_texts=50)
+    assert languages == ["aa", *rare]
+    assert set(np.flatnonzero(table[0] > table[0].min())) == {g for t in common for g in language._trigrams(t)}
+
+
 def test_words_are_split_at_ascii_space_only():
     assert re.findall(mixing.BETWEEN_WORDS, "a b c") == [" "]

@@ -56,6 +56,35 @@ def _one_left_out(lines: DataFrame) -> DataFrame:
     )
 
 
+def _earliest_near(value: Column) -> Column:
+    """The least ``value`` among the lines within the bound of each, itself included.
+
+    Lines with an equal hash, the word left out at the same place, differ in that word alone; a
+    whole line is near every line that has it as a variant.
+    """
+    group, place = Window.partitionBy("length", "hash"), Window.partitionBy("length", "hash", "place")
+    whole = F.min(F.when(F.col("place") < 0, value)).over(group)
+    return F.when(F.col("place") >= 0, F.least(F.min(value).over(place), whole)).otherwise(F.min(value).over(group))
+
+
+def _staying(links: DataFrame) -> DataFrame:
+    """The ``key`` of each line that no earlier staying line is near.
+
+    In each round a line goes if an earlier line that stays is near, and stays if no earlier line
+    is left that could make it go.
+    """
+    state = links.withColumn("stays", F.lit(False))
+    while True:
+        near = state.select(
+            "key", "first", "stays", _earliest_near(F.when(~F.col("stays"), F.col("first"))).alias("open"),
+            _earliest_near(F.when(F.col("stays"), F.col("first"))).alias("kept"),
+        ).groupBy("key", "first", "stays").agg(F.min("open").alias("open"), F.min("kept").alias("kept"))
+        left = near.where("stays or kept is null or kept >= first").select("key", F.expr("stays or open >= first").alias("stays"))
+        state = stored(state.drop("stays").join(left, "key"), "open-lines")
+        if state.where("not stays").isEmpty():
+            return state.select("key").distinct()
+
+
 def _differ_by_one(a: Column, b: Column) -> Column:
     """Whether one word changed, added or left out turns ``a`` into ``b``."""
     def same_start(x: Column, y: Column) -> Column:
@@ -71,15 +100,14 @@ def find_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame
 
     ``documents`` has ``doc_id, text``. Lines are compared by their words between white space.
     A line repeats an earlier one if all words are equal or, from ``least_words`` words on, if one
-    word was changed, added or left out. Earlier means a smaller ``doc_id``, then a smaller
+    word was changed, added or left out. Only lines that stay make others superfluous. Earlier means a smaller ``doc_id``, then a smaller
     line number. Returns ``doc_id, line_no`` (from 0), ``kept_doc_id, kept_line_no`` (the
     earliest such line) and ``edited``. Blank lines, null texts and null ids have no rows, and of
     rows that repeat an id and a line one counts as the earliest.
 
     Only lines that share a half with a different line can be within the bound. These emit one hash
-    per left-out word. Lines with an equal hash, the word left out at the same place, differ
-    in that word alone; a whole line equal to another's variant lacks one word. Each group needs
-    only its earliest line, so no pairs are formed.
+    per left-out word. Of the lines with an equal hash only the earliest matters, so no pairs are
+    formed.
     """
     parsed = _lines(documents.where("doc_id is not null"))
     n = F.size("words")
@@ -101,13 +129,17 @@ def find_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame
         .select("key", "first", "n", "words").dropDuplicates(["key"]),
         "line-words",
     )
-    variants = _one_left_out(texts)
-    group, place = Window.partitionBy("length", "hash"), Window.partitionBy("length", "hash", "place")
-    earliest = variants.select(
-        "key", "first",
-        F.when(F.col("place") >= 0, F.least(F.min("first").over(place), F.min(F.when(F.col("place") < 0, F.col("first"))).over(group)))
-        .otherwise(F.min("first").over(group)).alias("earlier"),
-    ).where("earlier < first").groupBy("key").agg(F.min("earlier").alias("earlier"))
+    group = Window.partitionBy("length", "hash")
+    links = stored(
+        _one_left_out(texts).withColumn("low", F.min("key").over(group)).withColumn("high", F.max("key").over(group))
+        .where("low < high").drop("low", "high"),
+        "line-links",
+    )
+    staying = links.join(_staying(links).withColumn("stays", F.lit(True)), "key", "left")
+    earliest = (
+        staying.select("key", "first", _earliest_near(F.when(F.col("stays"), F.col("first"))).alias("earlier"))
+        .where("earlier < first").groupBy("key").agg(F.min("earlier").alias("earlier"))
+    )
     words_of = texts.select(F.col("first").alias("earlier"), F.col("words").alias("earlier_words"))
     edited = stored(
         texts.join(earliest, "key").join(words_of, "earlier").where(_differ_by_one(F.col("words"), F.col("earlier_words")))

@@ -68,6 +68,14 @@ def test_fingerprints_follow_the_text():
     assert fingerprints.likeness_of(fa, mixed) > 0.3 > 0.1 > fingerprints.likeness_of(fa, fb)
 
 
+def test_only_lines_that_stay_remove_others(spark):
+    words = "a b c d e f g h i j".split()
+    chain = [" ".join(["X"] * n + words[n:]) for n in range(6)]  # each one word from the one before
+    docs = spark.createDataFrame(list(enumerate([*chain, chain[1]])), "doc_id long, text string")
+    got = {r.doc_id: r.kept_doc_id for r in line_dedup.find_repeated_lines(docs).collect()}
+    assert got == {1: 0, 3: 2, 5: 4, 6: 0}
+
+
 def test_repeated_lines(spark):
     line = "a b c d e f g h i j"
     rows = [(1, f"{line}\n\nshort"), (2, f"{line} k\nshort\nnew"), (3, "a b X d e f g h i j"), (4, "a b c e f g h i Y j"), (5, None)]

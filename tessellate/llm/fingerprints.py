@@ -9,6 +9,8 @@ from pyspark.sql.types import DoubleType, StringType
 
 GRAM, INNER = 16, 6
 ANCHORS = 64
+# Of long texts all anchors with a smaller hash are kept, about one in 44 characters.
+ALWAYS = 1 << 29
 
 
 def _runs(values: np.ndarray, length: int) -> np.ndarray:
@@ -36,8 +38,8 @@ def fingerprint_texts(texts: list[str | None]) -> list[str]:
 
     A run of GRAM code points is a closed syncmer if the smallest hash among its inner runs of
     INNER code points is its first or last one. Whether it is one depends on the run alone, so an
-    edit elsewhere changes no anchor. The fingerprint lists the ANCHORS anchors of smallest hash,
-    each with its position, as fixed-width hexadecimal. A text without a syncmer is one anchor.
+    edit elsewhere changes no anchor. The fingerprint lists the ANCHORS anchors of smallest hash
+    and all others below ALWAYS, each with its position, as fixed-width hexadecimal. A text without a syncmer is one anchor.
     """
     texts = [t or "" for t in texts]
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -63,13 +65,15 @@ def fingerprint_texts(texts: list[str | None]) -> list[str]:
     owner = (keys >> np.uint64(32)).astype(np.int64)
     first = np.searchsorted(owner, np.arange(len(texts)))
     last = np.searchsorted(owner, np.arange(len(texts)), side="right")
+    always = np.searchsorted(keys, (np.arange(len(texts), dtype=np.uint64) << np.uint64(32)) | np.uint64(ALWAYS))
+    last = np.minimum(last, np.maximum(first + ANCHORS, always))
     pairs = np.empty((len(keys), 2), ">u4")
     pairs[:, 0] = keys & np.uint64(0xFFFFFFFF)
     pairs[:, 1] = at - starts[owner] if len(at) else 0
     out = []
     for i, text in enumerate(texts):
         if first[i] < last[i]:
-            out.append(pairs[first[i] : min(last[i], first[i] + ANCHORS)].tobytes().hex())
+            out.append(pairs[first[i] : last[i]].tobytes().hex())
         elif text:
             whole = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
             out.append(f"{int(_runs(whole, len(whole))[0]) >> 32:08x}00000000")
@@ -81,8 +85,9 @@ def fingerprint_texts(texts: list[str | None]) -> list[str]:
 def likeness_of(a: str, b: str) -> float:
     """How much two texts have in common, from 0 to 1, by their fingerprints.
 
-    Of the smallest anchors of both texts together, those count that both have, moved by the same
-    distance. The result estimates twice the common anchors over the sum of both texts' anchors.
+    Of the smallest anchors of both texts together, those count that both have and that moved as far
+    as the next common anchor before or after them, give or take a word; so edits in between cost
+    only the anchors they touch. If more anchors moved by one same distance, these count. The result estimates twice the common anchors over the sum of both texts' anchors.
     Equal fingerprints give 1; an empty one is like nothing but another empty one.
     """
     if a == b:
@@ -91,11 +96,15 @@ def likeness_of(a: str, b: str) -> float:
     if not len(x) or not len(y):
         return 0.0
     both, i, j = np.intersect1d(x[:, 0], y[:, 0], assume_unique=True, return_indices=True)
-    # Beyond the last anchor of a full list nothing is known about its text.
-    limit = min([s[-1, 0] for s in (x, y) if len(s) == ANCHORS], default=1 << 32)
+    # Beyond the last anchor of a full list, or ALWAYS, nothing is known about its text.
+    limit = min([max(s[-1, 0], ALWAYS - 1) for s in (x, y) if len(s) >= ANCHORS], default=1 << 32)
     known = both <= limit
-    moved = (x[i, 1] - y[j, 1])[known]
-    common = np.unique(moved, return_counts=True)[1].max(initial=0)
+    i, j = i[known], j[known]
+    order = np.argsort(x[i, 1])
+    moved = (x[i, 1] - y[j, 1])[order]
+    alike = np.abs(np.diff(moved)) <= GRAM
+    supported = np.append(alike, False) | np.append(False, alike) if len(moved) else alike
+    common = max(supported.sum(), np.unique(moved, return_counts=True)[1].max(initial=0))
     total = (x[:, 0] <= limit).sum() + (y[:, 0] <= limit).sum()
     return float(2 * common / total)
 

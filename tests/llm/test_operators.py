@@ -68,6 +68,23 @@ def test_fingerprints_follow_the_text():
     assert fingerprints.likeness_of(fa, mixed) > 0.3 > 0.1 > fingerprints.likeness_of(fa, fb)
 
 
+def test_insertions_leave_fingerprints_alike():
+    words = prose(1, 600).split()
+    for times in (1, 9):
+        edited = list(words)
+        for i in range(times, 0, -1):
+            edited.insert(i * len(words) // (times + 1), "inserted")
+        a, b = fingerprints.fingerprint_texts([" ".join(words), " ".join(edited)])
+        assert fingerprints.likeness_of(a, b) > 0.8
+
+
+def test_passage_shared_by_long_texts_leaves_a_trace():
+    shared = prose(7, 300)
+    long = [f"{prose(i, 20_000)} {shared} {prose(i + 10, 20_000)}" for i in (1, 2)]
+    a, b, c = fingerprints.fingerprint_texts([*long, prose(3, 40_000)])
+    assert fingerprints.likeness_of(a, b) > 0.003 > fingerprints.likeness_of(a, c)
+
+
 def test_only_lines_that_stay_remove_others(spark):
     words = "a b c d e f g h i j".split()
     chain = [" ".join(["X"] * n + words[n:]) for n in range(6)]  # each one word from the one before

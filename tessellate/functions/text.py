@@ -24,8 +24,12 @@ SCIENTIFIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A calendar date in the form YYYY-MM-DD.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# Exact type for ratings: sums and tenths buckets are computed without rounding.
-EXACT_RATING = "decimal(24,10)"
+# A decimal number from 1 to 5, whatever its number of digits.
+ONE_TO_FIVE_PATTERN = r"^\+?0*([1-4](\.[0-9]+)?|5(\.0+)?)\z"
+
+# Exact type for ratings, with 20 digits before and 18 after the point: sums and tenths buckets are
+# computed without rounding.
+EXACT_RATING = "decimal(38,18)"
 
 
 def trim_chars(col: Column, chars: str) -> Column:

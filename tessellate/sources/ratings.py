@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tessellate.functions.text import (
     EXACT_RATING,
     INTEGER_PATTERN,
+    ONE_TO_FIVE_PATTERN,
     RATING_TRIM,
     field,
     is_decimal,
@@ -141,7 +142,7 @@ def classify_dump(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     user_id = user_text.try_cast("long")
     rating_exact = rating_text.try_cast(EXACT_RATING)
     parsed = is_integer(user_text) & is_decimal(rating_text) & user_id.isNotNull() & rating_exact.isNotNull()
-    in_range = rating_exact.between(1, 5)
+    in_range = rating_text.rlike(ONE_TO_FIVE_PATTERN)
     kind = (
         F.when(trimmed == "", "blank")
         .when(header_item.isNotNull(), "header")

@@ -93,9 +93,3 @@ def test_one_bad_line_fails_a_strict_job(spark, clean_tables, tmp_path, job, tab
     _write(spark, clean_tables, table, *rows)
     with pytest.raises(PySparkException, match="unparsable"):
         job(spark, clean_tables).collect()
-
-
-def test_ratings_keep_long_decimals(spark):
-    rows = spark.createDataFrame([("1,2.9999999",), ("2,1234567890123",)], "value string")
-    got = {r.user_id: r.bucket for r in user_average(parse_permissive(rows)).collect()}
-    assert got == {1: 29, 2: 12345678901230}

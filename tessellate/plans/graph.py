@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessellate.operators import cohesion
 from tessellate.operators import graph as g
 from tessellate.operators.ratings import first_ranks
 from tessellate.session import read_table, scratch_path
@@ -187,6 +188,18 @@ def hops_from_source(spark: SparkSession, tables: str, source: int = 3) -> DataF
     return reached.select(F.col("id").alias("vertex_id"), F.col("hops").cast("int").alias("hops"))
 
 
+def strongly_connected_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Smallest id of each vertex's strongly connected component, links followed in their direction."""
+    edges, vertices = _graph(spark, tables)
+    return cohesion.strongly_connected_components(edges, vertices).select(F.col("id").alias("vertex_id"), "label")
+
+
+def triangle_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and triangles of every vertex, and how tightly its neighbours are linked."""
+    edges, vertices = _graph(spark, tables)
+    return cohesion.triangle_counts(edges, vertices).withColumnRenamed("id", "vertex_id")
+
+
 def pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """PageRank of every vertex over distinct directed links, to convergence."""
     edges, vertices = _graph(spark, tables)

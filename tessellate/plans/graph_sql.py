@@ -114,3 +114,14 @@ SELECT count(*) AS n_edges,
 FROM links l"""
 
 GRAPH_INGEST_SQL = f"WITH {ADJACENCY_SQL} SELECT src, dst FROM links"
+
+TRIANGLE_COUNTS_SQL = f"""WITH {ADJACENCY_SQL},
+both_ways AS (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+degrees AS (SELECT src AS id, count(*) AS degree FROM both_ways GROUP BY src),
+corners AS (
+  SELECT x.src AS id, count(*) AS n FROM both_ways x JOIN both_ways y ON x.src = y.src AND x.dst < y.dst
+  JOIN both_ways z ON z.src = x.dst AND z.dst = y.dst GROUP BY x.src
+)
+SELECT v.id AS vertex_id, coalesce(degree, 0) AS degree, coalesce(n, 0) AS n_triangles,
+       CASE WHEN degree >= 2 THEN coalesce(n, 0) / (degree * (degree - 1) / 2) END AS clustering
+FROM vertices v LEFT JOIN degrees d ON d.id = v.id LEFT JOIN corners c ON c.id = v.id"""

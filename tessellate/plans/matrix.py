@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessellate.functions.blocks import block_text_lines
 from tessellate.operators import matrix as mx
+from tessellate.operators.product import multiply_transposed
 from tessellate.session import read_table, scratch_path
 from tessellate.sources import cells as src
 from tessellate.sources.text import write_lines
@@ -115,6 +116,22 @@ def matrix_stats(spark: SparkSession, tables: str) -> DataFrame:
     return mx.matrix_stats(_resolved(spark, tables))
 
 
+def matrix_multiply(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """The transpose of M times N: ``i, j, v`` for all columns that share a row.
+
+    Writes ``out_dir/cells`` (M and N with repeats resolved), ``out_dir/product`` (the result) and
+    ``out_dir/blocks`` (the result as zero-filled dense blocks), replacing earlier output.
+    """
+    out = out_dir or scratch_path(spark, "matrix-multiply")
+    _resolved(spark, tables).where(F.col("matrix").isin("M", "N")).write.mode("overwrite").parquet(f"{out}/cells")
+    cells = spark.read.parquet(f"{out}/cells")
+    m, n = (cells.where(F.col("matrix") == name).select("i", "j", "v") for name in ("M", "N"))
+    multiply_transposed(m, n).write.mode("overwrite").parquet(f"{out}/product")
+    product = spark.read.parquet(f"{out}/product")
+    mx.to_blocks(product).write.mode("overwrite").parquet(f"{out}/blocks")
+    return product
+
+
 def _strict_blocks(spark: SparkSession, tables: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Strictly parse M and N, tile each and store the tiles; return the stored blocks."""
     cells = src.parse_cells_strict(_lines(spark, tables).where(F.col("matrix").isin("M", "N")))

@@ -51,3 +51,7 @@ MATRIX_STATS_SQL = f"""WITH {CELLS_SQL}
 SELECT matrix, count(*) AS n_cells, max(i) + 1 AS n_rows, max(j) + 1 AS n_cols, min(v) AS min_v, max(v) AS max_v,
        sum(v) AS sum_v, sqrt(sum(v * v)) AS norm
 FROM resolved GROUP BY matrix"""
+
+MATRIX_MULTIPLY_SQL = f"""WITH {CELLS_SQL}
+SELECT m.j AS i, n.j AS j, sum(m.v * n.v) AS v
+FROM resolved m JOIN resolved n ON m.i = n.i WHERE m.matrix = 'M' AND n.matrix = 'N' GROUP BY m.j, n.j"""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellate.operators import ratings as ops
-from tessellate.session import read_lines_table, read_table, scratch_path
+from tessellate.operators import similarity
+from tessellate.session import read_lines_table, read_table, scratch_path, stored
 from tessellate.sources import feed as feed_src
 from tessellate.sources import ratings as dump
 from tessellate.sources.text import read_delimited, write_delimited, write_lines
@@ -287,6 +288,12 @@ def bulk_rater_detection(spark: SparkSession, tables: str, min_lines: int = 20)
     )
 
 
+def similar_items(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Per item the ``k`` items most like it by the dump's ratings."""
+    rated = stored(similarity.mean_ratings(_valid(spark, tables)), "mean-ratings")
+    return similarity.similar_items(rated, k)
+
+
 def item_recommendations(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """For every rater, the ``k`` catalog items they have not rated that rate best overall.
 

@@ -177,3 +177,19 @@ FROM deduped GROUP BY 1, 2"""
 FEED_INGEST_STREAM_SQL = f"""WITH {_DEDUPED_FEED}
 SELECT event_id, user_id, item_id, rating, rated_at, received_at, {_DEVICE} AS device
 FROM deduped WHERE {_VALID_EVENT}"""
+
+SIMILAR_ITEMS_SQL = f"""WITH {VALID_RATINGS_SQL},
+rated AS (SELECT user_id, item_id, avg(rating) AS r FROM valid WHERE item_id IS NOT NULL GROUP BY user_id, item_id),
+norms AS (SELECT item_id, sqrt(sum(r * r)) AS norm FROM rated GROUP BY item_id),
+pairs AS (
+  SELECT x.item_id, y.item_id AS other_item_id, sum(x.r * y.r) AS dot, count(*) AS n_common
+  FROM rated x JOIN rated y ON x.user_id = y.user_id AND x.item_id <> y.item_id
+  GROUP BY x.item_id, y.item_id HAVING count(*) >= 5
+),
+scored AS (
+  SELECT p.item_id, other_item_id, round(dot / (n1.norm * n2.norm), 6) AS similarity, n_common
+  FROM pairs p JOIN norms n1 ON n1.item_id = p.item_id JOIN norms n2 ON n2.item_id = p.other_item_id
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other_item_id) AS INTEGER) AS rank,
+       other_item_id, similarity, n_common
+FROM scored QUALIFY rank <= 10"""

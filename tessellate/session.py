@@ -33,6 +33,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new table below the shared checkpoint folder and read back.
+
+    What follows starts from that table: a lost executor repeats none of the work before it, and
+    Spark plans joins with the table's real size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder`` (``folder/name.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

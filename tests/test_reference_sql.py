@@ -39,6 +39,8 @@ CASES = {
     "in_degree_histogram": (graph.in_degree_histogram, graph_sql.IN_DEGREE_HISTOGRAM_SQL),
     "dangling_vertices": (graph.dangling_vertices, graph_sql.DANGLING_VERTICES_SQL),
     "edge_reciprocity": (graph.edge_reciprocity, graph_sql.EDGE_RECIPROCITY_SQL),
+    "triangle_counts": (graph.triangle_counts, graph_sql.TRIANGLE_COUNTS_SQL),
+    "similar_items": (ratings.similar_items, ratings_sql.SIMILAR_ITEMS_SQL),
     "graph_ingest": (graph.graph_ingest, graph_sql.GRAPH_INGEST_SQL),
     "coo_read": (matrix.coo_read, matrix_sql.COO_READ_SQL),
     "coo_repeated_cells": (matrix.coo_repeated_cells, matrix_sql.COO_REPEATED_CELLS_SQL),
@@ -47,6 +49,7 @@ CASES = {
     "matrix_add_inner": (matrix.matrix_add_inner, matrix_sql.MATRIX_ADD_INNER_SQL),
     "blocks_roundtrip": (matrix.blocks_roundtrip, matrix_sql.BLOCKS_ROUNDTRIP_SQL),
     "block_density": (matrix.block_density, matrix_sql.BLOCK_DENSITY_SQL),
+    "matrix_multiply": (matrix.matrix_multiply, matrix_sql.MATRIX_MULTIPLY_SQL),
     "matrix_stats": (matrix.matrix_stats, matrix_sql.MATRIX_STATS_SQL),
 }
 
@@ -62,7 +65,8 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 ODD_CASES = [
     "feed_dedupe", "feed_current_ratings", "user_average", "ratings_ingest", "ratings_quarantine", "item_average",
-    "min_label_5", "connected_components", "vertex_degrees", "matrix_add", "coo_repeated_cells",
+    "min_label_5", "connected_components", "vertex_degrees", "matrix_add", "coo_repeated_cells", "matrix_multiply",
+    "triangle_counts", "similar_items",
 ]
 
 

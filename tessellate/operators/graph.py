@@ -346,25 +346,28 @@ def pregel(
     return state.select("id", "attr")
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """True when every ``hi`` has exactly one ``lo`` and no ``lo`` is itself a ``hi``: then each
-    component is a star centred on its smallest id."""
-    ends = links.select(F.col("hi").alias("v"), F.lit(1).alias("h"), F.lit(0).alias("l")).unionByName(
-        links.select(F.col("lo").alias("v"), F.lit(0).alias("h"), F.lit(1).alias("l"))
-    )
-    per_vertex = ends.groupBy("v").agg(F.sum("h").alias("h"), F.max("l").alias("l"))
-    return per_vertex.where((F.col("h") > 1) | ((F.col("h") == 1) & (F.col("l") == 1))).isEmpty()
+def _shape(links: DataFrame) -> tuple[bool, int, int]:
+    """Whether ``links`` are a forest of stars, how many there are, and how many at most share a ``lo``.
+
+    In a forest of stars every ``hi`` has exactly one ``lo`` and no ``lo`` is itself a ``hi``: each
+    component is then a star centred on its smallest id.
+    """
+    ends = [F.struct(F.col(end).alias("v"), F.lit(h).alias("h"), F.lit(1 - h).alias("l")) for end, h in (("hi", 1), ("lo", 0))]
+    per_vertex = links.select(F.inline(F.array(*ends))).groupBy("v").agg(F.sum("h").alias("h"), F.sum("l").alias("l"))
+    tangled = (F.col("h") > 1) | ((F.col("h") == 1) & (F.col("l") > 0))
+    row = per_vertex.agg(F.max(tangled), F.sum("h"), F.max("l")).first()
+    return not row[0], row[1] or 0, row[2] or 0
 
 
-def _lowered(links: DataFrame, smallest: DataFrame, n: int) -> DataFrame:
+def _lowered(links: DataFrame, smallest: DataFrame, most: int) -> DataFrame:
     """``links`` with each ``lo`` replaced by its smallest neighbour ``m`` from ``smallest``
     (``hi, m``), where it has one.
 
-    As components contract, most links may share one ``lo``. Fewer than ``n`` ids can each hold
-    over an ``n``-th of all links, so those are broadcast with their ``m``, and their links are
-    dealt by ``hi`` instead of meeting in one task.
+    As components contract, most links may share one ``lo``. Few ids can each be the ``lo`` of more
+    than ``most`` links, a set share of all, so those are broadcast with their ``m``, and their
+    links are dealt by ``hi`` instead of meeting in one task.
     """
-    heavy = links.groupBy("lo").agg(F.count(F.lit(1)).alias("_links")).where(F.col("_links") * n > links.count())
+    heavy = links.groupBy("lo").agg(F.count(F.lit(1)).alias("_links")).where(F.col("_links") > most)
     heavy = heavy.join(smallest, F.col("lo") == smallest["hi"], "left").select(
         F.col("lo").alias("_heavy"), F.col("m").alias("_heavy_m")
     )
@@ -392,14 +395,21 @@ def connected_components(links: DataFrame, vertices: DataFrame, max_rounds: int
         # the per-``hi`` minimum and the join on ``hi`` that follow need no further shuffle.
         return df.repartition(n, "hi").dropDuplicates()
 
-    current = by_hi(links.select("hi", "lo"))
+    current = _stored(by_hi(links.select("hi", "lo")))
     rounds = 0
     while True:
+        finished, total, shared = _shape(current)
+        if finished:
+            break
         if rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
         # Large star: every larger neighbour of u links to the smallest of u and its neighbours.
         smallest = current.groupBy("hi").agg(F.min("lo").alias("m"))
-        large = by_hi(_lowered(current, smallest, n))
+        if shared * n > total:
+            large = by_hi(_lowered(current, smallest, total // n))
+        else:
+            lower = smallest.select(F.col("hi").alias("lo"), "m")
+            large = by_hi(current.join(lower, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")))
         # Small star: u and its smaller neighbours link to the smallest of them. The minimum is a
         # window over the ``hi`` partitions; the row holding it links ``hi`` itself, once.
         pointed = large.withColumn("m", F.min("lo").over(Window.partitionBy("hi")))
@@ -411,8 +421,6 @@ def connected_components(links: DataFrame, vertices: DataFrame, max_rounds: int
         )
         current = _stored(small)
         rounds += 1
-        if _is_star_forest(current):
-            break
     star = current.select(F.col("hi").alias("id"), F.col("lo").alias("label"))
     return vertices.select("id").join(star, "id", "left").select(
         "id", F.coalesce("label", "id").alias("label")

@@ -122,6 +122,25 @@ def monthly_statistics(ratings: DataFrame) -> DataFrame:
     )
 
 
+def genre_statistics(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per genre and year of ``rated_on``: ``genre, year, n_ratings, mean_rating``.
+
+    ``titles`` has ``item_id, genres``, one row per item. Tags are trimmed and lower-cased; null,
+    blank and repeated ones are ignored. A rating counts under each genre of its item, or under
+    null if there is none. Ratings are summed per item and year before they meet the genres, so a
+    popular item costs one row per year and task.
+    """
+    tags = F.transform(F.coalesce("genres", F.array().cast("array<string>")), lambda g: F.lower(F.btrim(g, F.lit(" \t\r\n"))))
+    genres = titles.select("item_id", F.array_distinct(F.filter(tags, lambda g: g != "")).alias("genres"))
+    per_item = ratings.groupBy("item_id", F.year("rated_on").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating_exact").cast("double").alias("total")
+    )
+    tagged = per_item.join(genres, "item_id", "left").select(F.explode_outer("genres").alias("genre"), "year", "n", "total")
+    return tagged.groupBy("genre", "year").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating")
+    )
+
+
 def repeated_pairs(ratings: DataFrame) -> DataFrame:
     """(user, item) pairs rated more than once: ``n_lines, n_values, first_line_id``."""
     return (

@@ -11,12 +11,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessellate.operators import history
 from tessellate.operators import ratings as ops
 from tessellate.operators import similarity
 from tessellate.session import read_lines_table, read_table, scratch_path, stored
 from tessellate.sources import feed as feed_src
 from tessellate.sources import ratings as dump
-from tessellate.sources.text import read_delimited, write_delimited, write_lines
+from tessellate.sources.text import read_delimited, write_delimited, write_headed_blocks, write_lines
 
 HISTOGRAM_SCHEMA = "avg_rating double, n_users long"
 SCORES_SCHEMA = "user_id long, bucket long"
@@ -248,6 +249,40 @@ def feed_current_ratings(spark: SparkSession, tables: str) -> DataFrame:
     return feed_src.current_ratings(read_table(spark, tables, "rating_feed"))
 
 
+def clean_dump(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the dump's valid ratings as clean dump files, one block per item.
+
+    Writes the text below ``out_dir/text``, replacing earlier output; every file starts with a
+    header. Returns the lines as ``item_id, line, value``, the header being line 0.
+    """
+    out = out_dir or scratch_path(spark, "clean-dump")
+    lines = read_lines_table(spark, tables, "rating_lines").select("line_id", "src_file", "line_no", "value")
+    valid = dump.valid_ratings(lines, keep_value=True).where(F.col("item_id").isNotNull())
+    clean = dump.clean_line(F.col("value"), F.col("user_id"), F.col("rated_on"))
+    blocks = write_headed_blocks(valid.select(F.col("item_id").alias("block"), F.col("line_id").alias("at"), clean.alias("value")), out)
+    return blocks.withColumnRenamed("block", "item_id")
+
+
+def genre_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and mean of the dump's valid ratings per genre and year."""
+    return ops.genre_statistics(_valid(spark, tables), read_table(spark, tables, "titles").select("item_id", "genres"))
+
+
+def _valid_events(spark: SparkSession, tables: str) -> DataFrame:
+    return feed_src.dedupe_events(read_table(spark, tables, "rating_feed")).where(feed_src.is_valid_event())
+
+
+def rating_history(spark: SparkSession, tables: str) -> DataFrame:
+    """From when until when each rating of an item by a user held in the feed."""
+    return history.rating_periods(_valid_events(spark, tables))
+
+
+def signup_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each sign-up month's users who rate in each later month."""
+    profiles = read_table(spark, tables, "user_profiles").select("user_id", "joined_at")
+    return history.signup_retention(profiles, _valid_events(spark, tables))
+
+
 def rating_predictor(spark: SparkSession, tables: str) -> DataFrame:
     """Predict each user's current feed rating of an item from the dump's valid ratings.
 

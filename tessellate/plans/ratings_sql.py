@@ -193,3 +193,36 @@ scored AS (
 SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other_item_id) AS INTEGER) AS rank,
        other_item_id, similarity, n_common
 FROM scored QUALIFY rank <= 10"""
+
+GENRE_TRENDS_SQL = f"""WITH {VALID_RATINGS_SQL},
+tags AS (SELECT DISTINCT item_id, lower(trim(tag, ' ' || chr(9) || chr(10) || chr(13))) AS genre
+         FROM (SELECT item_id, unnest(genres) AS tag FROM titles)),
+named AS (SELECT * FROM tags WHERE genre <> '')
+SELECT genre, CAST(year(rated_on) AS INTEGER) AS year, count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM valid LEFT JOIN named USING (item_id) GROUP BY 1, 2"""
+
+_VALID_FEED = f"{_DEDUPED_FEED}, events AS (SELECT * FROM deduped WHERE {_VALID_EVENT})"
+
+RATING_HISTORY_SQL = f"""WITH {_VALID_FEED},
+single AS (SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY user_id, item_id, rated_at ORDER BY event_id DESC) = 1),
+marked AS (SELECT *, lag(rating) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS before FROM single)
+SELECT user_id, item_id, rated_at AS valid_from,
+       lead(rated_at) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS valid_to, rating
+FROM marked WHERE before IS NULL OR before <> rating"""
+
+SIGNUP_RETENTION_SQL = f"""WITH {_VALID_FEED},
+cohorts AS (SELECT user_id, joined_at, CAST(date_trunc('month', joined_at) AS DATE) AS cohort FROM user_profiles),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT c.cohort, CAST(date_diff('month', c.cohort, CAST(date_trunc('month', e.rated_at) AS DATE)) AS INTEGER) AS months_since,
+       count(DISTINCT e.user_id) AS n_active, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT e.user_id) / any_value(cohort_size) AS share
+FROM events e JOIN cohorts c ON c.user_id = e.user_id AND e.rated_at >= c.joined_at JOIN sizes s ON s.cohort = c.cohort
+GROUP BY 1, 2"""
+
+CLEAN_DUMP_SQL = f"""WITH {VALID_RATINGS_SQL},
+plain AS (
+  SELECT v.item_id, v.line_id, concat_ws(',', v.user_id, CAST(v.rating AS VARCHAR), strftime(v.rated_on, '%Y-%m-%d')) AS text
+  FROM valid v WHERE v.item_id IS NOT NULL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY line_id) AS line, regexp_replace(text, '\\.0(,|$)', '\\1') AS value FROM plain
+UNION ALL SELECT DISTINCT item_id, 0, item_id || ':' FROM plain"""

@@ -200,13 +200,24 @@ def attach_items(
     return filled.drop("_chunk", "_carry")
 
 
-def valid_ratings(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def valid_ratings(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, keep_value: bool = False) -> DataFrame:
     """Valid ratings with their item: ``line_id, src_file, line_no, item_id, user_id, rating,
-    rating_exact, rated_on``. Repeated lines are kept; ``item_id`` is null before any header."""
-    classified = classify_dump(lines)
+    rating_exact, rated_on`` (and ``value`` when ``keep_value``). Repeated lines are kept;
+    ``item_id`` is null before any header."""
+    classified = classify_dump(lines, keep_value)
     # Lines are kept until after the fill: a filter on ``kind`` before the shuffle would be
     # evaluated there and the classification again after it. The few other lines cost less.
     with_items = attach_items(classified, chunk_lines, headers=classified)
     return with_items.where(F.col("kind") == "valid").select(
-        "line_id", "src_file", "line_no", "item_id", "user_id", "rating", "rating_exact", "rated_on"
+        "line_id", "src_file", "line_no", "item_id", "user_id", "rating", "rating_exact", "rated_on",
+        *(["value"] if keep_value else []),
     )
+
+
+def clean_line(value: Column, user_id: Column, rated_on: Column) -> Column:
+    """A valid rating line in its plainest form: ``USER,RATING,DATE``, the date left out if null.
+
+    All digits of the rating stay, apart from needless zeros.
+    """
+    rating = F.regexp_replace(field(split_all(value), 1, RATING_TRIM), r"^\+?0*|(\.0+|(?<=\.[0-9]{1,1000})0+)$", "")
+    return F.concat_ws(",", user_id.cast("string"), rating, F.date_format(rated_on, "yyyy-MM-dd"))

@@ -19,7 +19,7 @@ def test_links_of_a_hub_are_spread_over_the_tasks(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        lowered = _lowered(links, smallest, 8).withColumn("task", F.spark_partition_id())
+        lowered = _lowered(links, smallest, 5_000).withColumn("task", F.spark_partition_id())
         sizes = [r.n for r in lowered.groupBy("task").agg(F.count("lo").alias("n"), F.min("lo")).collect()]
         assert {r.lo for r in lowered.where("hi between 10 and 39999").select("lo").distinct().collect()} == {3}
     finally:

@@ -22,6 +22,10 @@ CASES = {
     "top_items_by_mean": (ratings.top_items_by_mean, ratings_sql.TOP_ITEMS_BY_MEAN_SQL),
     "ratings_per_month": (ratings.ratings_per_month, ratings_sql.RATINGS_PER_MONTH_SQL),
     "repeated_ratings": (ratings.repeated_ratings, ratings_sql.REPEATED_RATINGS_SQL),
+    "clean_dump": (ratings.clean_dump, ratings_sql.CLEAN_DUMP_SQL),
+    "genre_trends": (ratings.genre_trends, ratings_sql.GENRE_TRENDS_SQL),
+    "rating_history": (ratings.rating_history, ratings_sql.RATING_HISTORY_SQL),
+    "signup_retention": (ratings.signup_retention, ratings_sql.SIGNUP_RETENTION_SQL),
     "feed_dedupe": (ratings.feed_dedupe, ratings_sql.FEED_DEDUPE_SQL),
     "feed_current_ratings": (ratings.feed_current_ratings, ratings_sql.FEED_CURRENT_RATINGS_SQL),
     "adjacency_read": (graph.adjacency_read, graph_sql.ADJACENCY_READ_SQL),
@@ -67,6 +71,7 @@ ODD_CASES = [
     "feed_dedupe", "feed_current_ratings", "user_average", "ratings_ingest", "ratings_quarantine", "item_average",
     "min_label_5", "connected_components", "vertex_degrees", "matrix_add", "coo_repeated_cells", "matrix_multiply",
     "triangle_counts", "similar_items",
+    "clean_dump", "genre_trends", "rating_history", "signup_retention",
 ]
 
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.llm import decontamination, language, line_dedup, mixing, near_duplicates, token_files, toxicity
+from tessellate.llm import (
+    decontamination, fill_in_middle, language, line_dedup, mixing, near_duplicates, quality, token_files, toxicity, whitening,
+)
 from tessellate.session import read_table, scratch_path
 
 
@@ -83,3 +85,31 @@ def page_languages(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """All lines that repeat an earlier one, with where that is."""
     return line_dedup.find_repeated_lines(read_table(spark, tables, "documents"))
+
+
+def filled_middles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, digests of its fill-in-middle form and of the text rebuilt from that."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, tables, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(fill_in_middle.restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document the counts that quality rules go by, and whether they keep it."""
+    judged = quality.judge_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        F.col("stratum").alias("lang"), "noise", "cutoff",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings in terms of their eight leading components.
+
+    A ``deviation`` too large for 64 bits, as over many millions of vectors, is null.
+    """
+    found = whitening.whiten(read_table(spark, tables, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

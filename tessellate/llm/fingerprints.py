@@ -115,9 +115,9 @@ def fingerprint(text: pa.Array) -> pa.Array:
     found: list[str] = []
     texts = text.to_pylist()
     size = start = 0
-    for i, t in enumerate(texts):  # a few million code points at once, whatever the batch holds
+    for i, t in enumerate(texts):  # half a million code points at once, whatever the batch holds
         size += len(t or "")
-        if size > 2_000_000 or i == len(texts) - 1:
+        if size > 500_000 or i == len(texts) - 1:
             found += fingerprint_texts(texts[start : i + 1])
             start, size = i + 1, 0
     return pa.array(found, pa.string())

@@ -64,8 +64,7 @@ def _held_out(doc_id: Column) -> Column:
 def toxicity_model(spark: SparkSession, tables: str) -> toxicity.ToxicityModel:
     """A model of the folder's toxicity labels, without the held-out ones."""
     labels = read_table(spark, tables, "labels").select("doc_id", "toxic").where(~_held_out(F.col("doc_id")))
-    documents = read_table(spark, tables, "documents").select("doc_id", "text")
-    return toxicity.fit_toxicity(documents.join(labels, "doc_id"))
+    return toxicity.fit_toxicity(read_table(spark, tables, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from tessellate.llm.near_duplicates import shingles
+from tessellate.llm.text import stored
 
 FEATURES = 1 << 18
 MOST_UNITS = 6  # words in a span, or characters where words have no spaces between them
@@ -379,10 +380,27 @@ def _hashed_with(seed: int):
     return lambda h: F.xxhash64(h, F.lit(seed))
 
 
+def _sample(documents: DataFrame, labels: DataFrame, most_texts: int) -> DataFrame:
+    """``text, toxic, key`` of at most ``most_texts`` different labelled texts.
+
+    Texts are drawn by their hash, which is all that is shuffled. The ids drawn, at most
+    ``most_texts``, go to every task, and only their texts are read on.
+    """
+    text = F.coalesce("text", F.lit(""))
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    drawn = (
+        documents.select("doc_id", F.xxhash64(text).alias("key")).join(known, "doc_id")
+        .groupBy("key").agg(F.min(F.struct("doc_id", "toxic")).alias("first")).orderBy("key").limit(most_texts)
+    )
+    drawn = stored(drawn.select("first.*", "key"), "labelled-texts")
+    return documents.select("doc_id", text.alias("text")).join(F.broadcast(drawn), "doc_id").drop("doc_id").dropDuplicates(["key"])
+
+
 def fit_toxicity(
-    labelled: DataFrame, most_texts: int = 20_000, landmarks: int = 160, significance: float = 6.0
+    documents: DataFrame, labels: DataFrame, most_texts: int = 20_000, landmarks: int = 160, significance: float = 6.0
 ) -> ToxicityModel:
-    """Learn from ``labelled`` (``text, toxic`` as 0 or 1), of which at most ``most_texts`` are used.
+    """Learn from the texts of ``documents`` (``doc_id, text``) that ``labels`` (``doc_id, toxic`` as 0
+    or 1) names, of which at most ``most_texts`` are used.
 
     The spans of one or more words that tell toxic texts apart are the positive examples. Negative
     ones are spans of clean texts, most of them such that an earlier model takes for toxic. The
@@ -391,11 +409,7 @@ def fit_toxicity(
     Rows with a null label and near copies are left out. Without any telling span every text
     gets the share of toxic texts as its score.
     """
-    sample = (
-        labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-        .withColumn("key", F.xxhash64("text")).dropDuplicates(["key"]).orderBy("key").limit(most_texts)
-    )
-    sample = _without_near_copies(sample).persist()
+    sample = _without_near_copies(_sample(documents, labels, most_texts)).persist()
     try:
         texts, toxic, characters = sample.agg(
             F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(F.length("text")), F.lit(0))

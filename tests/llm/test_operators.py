@@ -22,6 +22,12 @@ def prose(seed, n):
     return " ".join(rng.choice(WORDS) for _ in range(n))
 
 
+def labelled(spark, rows):
+    """Documents and their labels from pairs of text and label."""
+    both = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    return both.select("doc_id", "text"), both.select("doc_id", "toxic")
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     base = prose(1, 60)
@@ -133,7 +139,7 @@ def test_toxic_words_are_learned(spark):
         if toxic:
             words[rng.randrange(30)] = rng.choice(insults)
         return " ".join(words), int(toxic)
-    model = toxicity.fit_toxicity(spark.createDataFrame([row(i) for i in range(1, 601)], "text string, toxic int"))
+    model = toxicity.fit_toxicity(*labelled(spark, [row(i) for i in range(1, 601)]))
     held_out = [row(i) for i in range(1001, 1201)]
     scores = spark.createDataFrame([(t,) for t, _ in held_out] + [(None,), ("",)], "text string").select(model.score(F.col("text"))).collect()
     assert [int(s[0] >= 0.5) for s in scores] == [y for _, y in held_out] + [0, 0]
@@ -150,7 +156,7 @@ def held_out_errors(spark, insults, words_of, join):
             words.insert(rng.randrange(len(words)), rng.choice(insults))
         return join.join(words), int(i % 5 == 0)
 
-    model = toxicity.fit_toxicity(spark.createDataFrame([row(i) for i in range(1, 601)], "text string, toxic int"))
+    model = toxicity.fit_toxicity(*labelled(spark, [row(i) for i in range(1, 601)]))
     unseen = [row(i) for i in range(1001, 1201)]
     return sum((p >= 0) != y for p, (_, y) in zip(model.slope * model.margins(pa.array([t for t, _ in unseen])) + model.offset, unseen))
 

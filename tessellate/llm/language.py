@@ -91,7 +91,7 @@ def identify_languages(
     pages, and these by those of all pages in the same way. So a declaration counts as much as it
     agrees with texts elsewhere. Nulls count as empty: a page without text, declaration and host gets
     the most frequent language. Repeated pages are separate rows. Without labelled texts ``lang``
-    is null.
+    is null. An empty ``pages`` gives no rows.
     """
     languages, table = fit_texts(labelled)
     if not languages:
@@ -118,7 +118,7 @@ def identify_languages(
         size = F.aggregate(own, F.lit(0.0), lambda a, x: a + x)
         return F.zip_with(own, parent, lambda x, p: (x + pages_more * p) / (size + pages_more))
 
-    everywhere = sums().first().sums or [1.0] * len(languages)
+    everywhere = [x or 0.0 for x in sums().first().sums]  # null for an empty table
     overall = F.array(*[F.lit((x + 1.0) / (sum(everywhere) + len(languages))) for x in everywhere])
     suffixes = sums("suffix").select("suffix", smoothed(F.col("sums"), overall, suffix_pages).alias("parent"))
     hosts = stored(

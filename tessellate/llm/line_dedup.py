@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessellate.llm.text import stored
+from tessellate.llm.text import stored, with_row
 
 SPACES = " \t\n\x0b\f\r"
 
@@ -158,7 +158,7 @@ def find_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame
 def remove_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
     """``documents`` without the lines that ``find_repeated_lines`` finds; all columns stay."""
     gone = find_repeated_lines(documents, least_words).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
-    joined = documents.join(gone, documents["doc_id"] == gone["_id"], "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
-    return joined.select(*[text.alias("text") if c == "text" else documents[c] for c in documents.columns])
+    joined = with_row(documents, doc_id=F.col("doc_id")).join(gone, F.col("doc_id") == F.col("_id"), "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
+    text = F.when(F.col("_gone").isNull(), F.col("row.text")).otherwise(kept)
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")

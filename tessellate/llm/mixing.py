@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessellate.llm.text import stored
+from tessellate.llm.text import stored, text_key, with_row
 
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 MOST_COPIES = 2
@@ -216,9 +216,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
     )
-    key = F.xxhash64(documents["text"], documents["text"].isNull())
-    joined = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_id"]) & (key == copies["_key"]))
+    rows = with_row(documents, doc_id=F.col("doc_id"), text_key=text_key(F.col("text")))
+    joined = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
     times = F.ceil(F.col("_copies") / F.col("_rows")).cast("int")
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(
-        *[documents[c] for c in documents.columns]
-    )
+    return joined.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")

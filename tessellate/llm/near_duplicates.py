@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessellate.llm.text import ascii_lower, bind, stored, word_runs
+from tessellate.llm.text import ascii_lower, bind, stored, text_key, with_row, word_runs
 from tessellate.operators.graph import connected_components
 
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
@@ -230,14 +230,11 @@ def keep_one_each(documents: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
     )
     kept = stored(kept, "kept")
-    key = F.xxhash64(documents["text"], documents["text"].isNull())
-    joined = documents.withColumn("_text_key", key).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    )
-    once = joined.where("_rows = 1")
+    rows = with_row(documents, doc_id=F.col("doc_id"), text_key=text_key(F.col("text")))
+    joined = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+    once = joined.where("_rows = 1").select("row")
     if not kept.where("_rows > 1").isEmpty():
-        again = joined.where("_rows > 1").withColumn(
-            "_turn", F.row_number().over(Window.partitionBy("_id", "_key").orderBy(F.lit(0)))
-        )
-        once = once.unionByName(again.where("_turn = 1").drop("_turn"))
-    return once.select(*documents.columns)
+        turn = F.row_number().over(Window.partitionBy("_id", "_key").orderBy(F.lit(0)))
+        again = joined.where("_rows > 1").withColumn("turn", turn)
+        once = once.unionByName(again.where("turn = 1").select("row"))
+    return once.select("row.*")

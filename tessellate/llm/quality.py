@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessellate.llm.text import UPPER, bind, sliding, stored, word_runs
+from tessellate.llm.text import UPPER, bind, stored, word_runs
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 SYMBOLS = "#*$%&|<>"

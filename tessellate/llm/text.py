@@ -60,6 +60,16 @@ def word_runs(word_hashes: Column, length: int) -> Column:
     return sliding(word_hashes, length, lambda a, b: F.xxhash64(a, b))
 
 
+def with_row(df: DataFrame, **columns: Column) -> DataFrame:
+    """``columns``, and all of ``df``'s own as the struct ``row``, where their names clash with nothing."""
+    return df.select(*[value.alias(name) for name, value in columns.items()], F.struct("*").alias("row"))
+
+
+def text_key(text: Column) -> Column:
+    """A hash that tells apart rows of one id with different texts, null from empty too."""
+    return F.xxhash64(text, text.isNull())
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new table in the shared scratch folder and read back.
 

@@ -113,13 +113,16 @@ def likeness_of(a: str, b: str) -> float:
 def fingerprint(text: pa.Array) -> pa.Array:
     """``fingerprint_texts`` for a column."""
     found: list[str] = []
-    texts = text.to_pylist()
-    size = start = 0
-    for i, t in enumerate(texts):  # half a million code points at once, whatever the batch holds
-        size += len(t or "")
-        if size > 500_000 or i == len(texts) - 1:
-            found += fingerprint_texts(texts[start : i + 1])
-            start, size = i + 1, 0
+    part: list[str | None] = []
+    size = 0
+    for value in text:  # half a million code points at once, whatever the batch holds
+        part.append(value.as_py())
+        size += len(part[-1] or "")
+        if size > 500_000:
+            found += fingerprint_texts(part)
+            part, size = [], 0
+    if part:
+        found += fingerprint_texts(part)
     return pa.array(found, pa.string())
 
 

@@ -422,7 +422,9 @@ def fit_toxicity(
         if not telling:
             return constant
         clean = sample.where("toxic = 0")
-        some = [r.text for r in clean.orderBy("key").limit(500).select(F.substring("text", 1, 2000).alias("text")).collect()]
+        # The keys are drawn first, so that no task sends texts which are not.
+        last = clean.select("key").orderBy("key").limit(500).agg(F.max("key")).first()[0]
+        some = [text for _, text in sorted(clean.where(F.col("key") <= last).select("key", F.substring("text", 1, 2000)).collect())]
         spans, _, _ = text_spans(some)
         drawn = np.random.default_rng(0).permutation(len(spans.start))[:2000]
         common = sorted({s for s in map(spans.text, drawn) if not any(t in s for t in telling)})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessellate.operators import cohesion
 from tessellate.operators import graph as g
 from tessellate.operators.ratings import first_ranks
-from tessellate.session import read_table, scratch_path
+from tessellate.session import read_table, scratch_path, stored
 from tessellate.sources import links as src
 from tessellate.sources.text import read_delimited, write_lines
 
@@ -96,7 +96,7 @@ def propagation_rounds(spark: SparkSession, tables: str) -> DataFrame:
 
 def _components(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     edges, vertices = _graph(spark, tables)
-    links = g.undirected_links(edges)
+    links = stored(g.undirected_links(edges), "undirected-links")  # read several times a round
     return g.connected_components(links, vertices), links
 
 

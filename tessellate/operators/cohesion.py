@@ -1,8 +1,8 @@
-"""How tightly parts of a graph hold together: strongly connected components and triangles."""
+"""How tightly parts of a graph hold together: strongly connected components, triangles and core numbers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessellate.operators.graph import connected_components, distinct_links, propagate_min_label, undirected_links
@@ -92,3 +92,36 @@ def triangle_counts(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     )
     possible = F.col("degree") * (F.col("degree") - 1) / 2
     return found.withColumn("clustering", F.when(F.col("degree") >= 2, F.col("n_triangles") / possible))
+
+
+def core_numbers(edges: DataFrame, vertices: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Core number of each vertex, links taken without their direction: ``id, core``.
+
+    It is the largest ``k`` for which the vertex is in a set whose members are all linked to at
+    least ``k`` others of the set; 0 without links. Every vertex starts at its number of links.
+    In each round it falls to the largest ``k`` such that ``k`` neighbours still stand at ``k`` or
+    more. The values at which nothing falls any more are the core numbers. Only the neighbours of
+    vertices that fell are looked at again, so rounds shrink. Neighbours are counted per value
+    before they meet, and values above a vertex's own count as its own, so a hub never gathers its
+    list of neighbours. Reaching ``max_rounds`` raises.
+    """
+    links = undirected_links(edges)
+    ends = [F.struct(F.col(x).alias("src"), F.col(y).alias("dst")) for x, y in (("hi", "lo"), ("lo", "hi"))]
+    ways = stored(links.select(F.explode(F.array(*ends)).alias("end")).select("end.*"), "both-ways")
+    state = ways.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("core")).withColumn("fell", F.lit(True))
+    state = stored(state, "cores")
+    falling = Window.partitionBy("dst").orderBy(F.col("value").desc())
+    rounds = 0
+    while not state.where("fell").isEmpty():
+        if rounds >= max_rounds:
+            raise RuntimeError(f"core numbers were not settled within {max_rounds} rounds")
+        rounds += 1
+        again = ways.join(state.where("fell").select(F.col("id").alias("src")), "src", "left_semi").select("dst").distinct()
+        own = state.join(again.withColumnRenamed("dst", "id"), "id", "left_semi").select(F.col("id").alias("dst"), F.col("core").alias("own"))
+        near = ways.join(own, "dst").join(state.select(F.col("id").alias("src"), "core"), "src")
+        counts = near.groupBy("dst", F.least("core", "own").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        reached = counts.withColumn("n", F.sum("n").over(falling))
+        lower = reached.groupBy(F.col("dst").alias("id")).agg(F.max(F.least("value", "n")).alias("new"))
+        fell = F.coalesce(F.col("new") < F.col("core"), F.lit(False))
+        state = stored(state.join(lower, "id", "left").select("id", F.coalesce("new", "core").alias("core"), fell.alias("fell")), "cores")
+    return vertices.select("id").join(state, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))

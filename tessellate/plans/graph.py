@@ -200,6 +200,12 @@ def triangle_counts(spark: SparkSession, tables: str) -> DataFrame:
     return cohesion.triangle_counts(edges, vertices).withColumnRenamed("id", "vertex_id")
 
 
+def core_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """Core number of every vertex: how firmly the group around it holds together."""
+    edges, vertices = _graph(spark, tables)
+    return cohesion.core_numbers(edges, vertices).withColumnRenamed("id", "vertex_id")
+
+
 def pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """PageRank of every vertex over distinct directed links, to convergence."""
     edges, vertices = _graph(spark, tables)

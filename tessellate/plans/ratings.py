@@ -7,11 +7,10 @@ optional ``out_dir``; without one they write below the session's shared checkpoi
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.operators import history
+from tessellate.operators import effects, history
 from tessellate.operators import ratings as ops
 from tessellate.operators import similarity
 from tessellate.session import read_lines_table, read_table, scratch_path, stored
@@ -286,15 +285,40 @@ def signup_retention(spark: SparkSession, tables: str) -> DataFrame:
 def rating_predictor(spark: SparkSession, tables: str) -> DataFrame:
     """Predict each user's current feed rating of an item from the dump's valid ratings.
 
-    A regularised mean-plus-deviations model is fitted on the dump; targets are the feed's
-    current (user, item) ratings. Returns ``user_id, item_id, predicted`` in ``[1, 5]``.
+    The effects of users and items count as far as they predict held-out ratings of the dump.
+    Returns ``user_id, item_id, predicted`` in ``[1, 5]``.
     """
-    from tessellate.operators.model import fit_baseline, predict
-
-    train = _valid(spark, tables).where(F.col("item_id").isNotNull()).select("user_id", "item_id", "rating")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    rated = stored(similarity.mean_ratings(_valid(spark, tables)), "mean-ratings")
     targets = feed_src.current_ratings(read_table(spark, tables, "rating_feed")).select("user_id", "item_id")
-    return predict(fit_baseline(train), targets)
+    return effects.predict_ratings(rated, targets)
+
+
+def adjusted_item_scores(spark: SparkSession, tables: str, damping: float = 5.0) -> DataFrame:
+    """Score of each item in the dump, corrected for how kindly its raters rate in general:
+    ``item_id, n_users, score``."""
+    rated = stored(similarity.mean_ratings(_valid(spark, tables)), "mean-ratings")
+    found = effects.additive_effects(rated, damping)
+    return found["items"].select("item_id", "n_users", (F.lit(found["mu"]).cast("double") + F.col("b")).alias("score"))
+
+
+def ratings_matrix(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """The dump's ratings as a user by item matrix, for the matrix jobs.
+
+    Users and items are numbered from 0 without gaps, by rising id. Writes ``out_dir/users``
+    (``user_id, i``), ``out_dir/items`` (``item_id, j``), ``out_dir/cells`` (``user_id, item_id,
+    i, j, v``) and the text lines ``I,J,V`` below ``out_dir/text``, replacing earlier output.
+    ``v`` is the mean of a user's valid ratings of an item. Returns the cells.
+    """
+    out = out_dir or scratch_path(spark, "ratings-matrix")
+    rated = stored(similarity.mean_ratings(_valid(spark, tables)), "mean-ratings")
+    for key, index, name in (("user_id", "i", "users"), ("item_id", "j", "items")):
+        numbered = ops.global_row_number(rated.select(key).distinct(), [F.col(key).asc()], index)
+        numbered.select(key, (F.col(index) - 1).cast("long").alias(index)).write.mode("overwrite").parquet(f"{out}/{name}")
+    cells = rated.join(spark.read.parquet(f"{out}/users"), "user_id").join(spark.read.parquet(f"{out}/items"), "item_id")
+    cells.select("user_id", "item_id", "i", "j", F.col("r").alias("v")).write.mode("overwrite").parquet(f"{out}/cells")
+    cells = spark.read.parquet(f"{out}/cells")
+    write_lines(F.format_string("%d,%d,%.3f", "i", "j", "v"), cells, f"{out}/text")
+    return cells
 
 
 def bulk_rater_detection(spark: SparkSession, tables: str, min_lines: int = 20) -> DataFrame:
@@ -330,23 +354,24 @@ def similar_items(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
 
 
 def item_recommendations(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
-    """For every rater, the ``k`` catalog items they have not rated that rate best overall.
+    """For every rater, the ``k`` catalog items they have not rated and would like best.
 
     Ratings are the dump's valid ratings with an item and the feed's current ratings. Items are
     scored by their mean pulled toward the global mean (so an item with few ratings cannot top
-    the list), ranked once, and each user gets the best-ranked items outside what they rated.
+    the list). For each user, items similar to those they liked more than others did move up,
+    and items similar to those they liked less move down.
     Returns ``user_id, rank, item_id, title, score``.
     """
-    from tessellate.operators.model import damped_item_scores, top_unrated
+    from tessellate.operators.model import damped_item_scores
 
     dump_rows = _valid(spark, tables).where(F.col("item_id").isNotNull()).select("user_id", "item_id", "rating")
     feed_rows = feed_src.current_ratings(read_table(spark, tables, "rating_feed")).select("user_id", "item_id", "rating")
-    rated = dump_rows.unionByName(feed_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    both = dump_rows.unionByName(feed_rows).groupBy("user_id", "item_id").agg(F.avg("rating").alias("r"))
+    rated = stored(both, "mean-ratings")
     titles = read_table(spark, tables, "titles").select("item_id", _clean_title(F.col("title")).alias("title"))
-    scores = damped_item_scores(rated.select("item_id", "rating")).join(titles, "item_id")
+    scores = damped_item_scores(rated.select("item_id", F.col("r").alias("rating"))).join(titles, "item_id")
     order = [F.col("score").desc(), F.col("n_ratings").desc(), F.col("item_id").asc()]
-    ranked = ops.global_row_number(scores, order, "item_rank").persist(StorageLevel.MEMORY_AND_DISK)
-    picks = top_unrated(ranked, rated, k)
-    return picks.join(ranked.select("item_id", "title", "score"), "item_id").select(
-        "user_id", F.col("rank").cast("int").alias("rank"), "item_id", "title", "score"
-    )
+    ranked = stored(ops.global_row_number(scores, order, "item_rank"), "ranked-items")
+    similar = similarity.similar_items(rated, k)
+    picks = similarity.recommended_items(rated, ranked.select("item_id", "item_rank", "score"), similar, k)
+    return picks.join(ranked.select("item_id", "title"), "item_id").select("user_id", "rank", "item_id", "title", "score")

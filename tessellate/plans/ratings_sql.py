@@ -226,3 +226,8 @@ plain AS (
 )
 SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY line_id) AS line, regexp_replace(text, '\\.0(,|$)', '\\1') AS value FROM plain
 UNION ALL SELECT DISTINCT item_id, 0, item_id || ':' FROM plain"""
+
+RATINGS_MATRIX_SQL = f"""WITH {VALID_RATINGS_SQL},
+rated AS (SELECT user_id, item_id, avg(rating) AS v FROM valid WHERE item_id IS NOT NULL GROUP BY user_id, item_id)
+SELECT user_id, item_id, dense_rank() OVER (ORDER BY user_id) - 1 AS i, dense_rank() OVER (ORDER BY item_id) - 1 AS j, v
+FROM rated"""

@@ -1,11 +1,11 @@
-"""Strongly connected components and triangles against brute force on small random graphs."""
+"""Strongly connected components, triangles and core numbers against brute force on small random graphs."""
 
 import itertools
 import random
 
 import pytest
 
-from tessellate.operators.cohesion import strongly_connected_components, triangle_counts
+from tessellate.operators.cohesion import core_numbers, strongly_connected_components, triangle_counts
 
 
 def _frames(spark, edges, ids):
@@ -71,3 +71,27 @@ def test_triangles_equal_all_linked_pairs_of_neighbours(spark):
         linked = sum(b in near[a] for a, b in itertools.combinations(near[r.id], 2))
         assert (r.degree, r.n_triangles) == (len(near[r.id]), linked)
         assert r.clustering == pytest.approx(linked / (r.degree * (r.degree - 1) / 2))
+
+
+def _peeled(edges, ids):
+    near = {i: ({b for a, b in edges if a == i} | {a for a, b in edges if b == i}) - {i} for i in ids}
+    cores, left, k = {}, set(ids), 0
+    while left:
+        loose = {i for i in left if len(near[i] & left) <= k}
+        cores |= dict.fromkeys(loose, k)
+        left -= loose
+        k += not loose
+    return cores
+
+
+def test_core_numbers_equal_peeling(spark):
+    rng = random.Random(4)
+    ids = list(range(80))
+    dense = [(a, b) for a, b in itertools.combinations(range(9), 2)]
+    edges = dense + [(rng.choice(ids[:60]), rng.choice(ids[:60])) for _ in range(130)] + [(59, i) for i in range(60)]
+    edges += list(itertools.pairwise(range(60, 78))) + edges[:20] + [(b, a) for a, b in edges[:20]] + [(79, 79)]
+    got = {r.id: r.core for r in core_numbers(*_frames(spark, edges, ids)).collect()}
+    assert got == _peeled(edges, ids)
+    assert got[79] == 0 and got[0] >= 8
+    with pytest.raises(RuntimeError, match="within 2 rounds"):
+        core_numbers(*_frames(spark, edges, ids), max_rounds=2)

@@ -1,4 +1,4 @@
-"""Top unrated items per user against a brute-force ranking."""
+"""Rankings and recommendations per user against brute force."""
 
 import random
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tessellate.operators.model import top_unrated
 from tessellate.operators.ratings import global_row_number
+from tessellate.operators.similarity import recommended_items
 
 
 def test_global_row_number_is_a_permutation(spark):
@@ -42,3 +43,33 @@ def test_positions_are_unique_over_several_partitions(spark):
     wide = spark.range(300_000).select("id", F.repeat(F.lit("x"), 100).alias("text"))
     got = global_row_number(wide, [F.xxhash64("id"), F.col("id")], "n").agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
     assert tuple(got) == (300_000, 1, 300_000)
+
+
+def test_recommendations_equal_scoring_every_item_for_every_user(spark):
+    rnd = random.Random(8)
+    general = {i: round(2 + rnd.random() * 2, 3) for i in range(50)}
+    order = sorted(general, key=lambda i: (-general[i], i))
+    alike = {(i, j): rnd.random() for i in range(55) for j in rnd.sample(range(55), 4) if i != j}
+    rated = {(u, i): rnd.randint(1, 5) for u in range(12) for i in rnd.sample(range(55), [1, 6, 48][u % 3])}
+    got = {}
+    frames = (
+        spark.createDataFrame([(u, i, float(r)) for (u, i), r in rated.items()], "user_id long, item_id long, r double"),
+        spark.createDataFrame([(i, general[i], n + 1) for n, i in enumerate(order)], "item_id long, score double, item_rank long"),
+        spark.createDataFrame([(i, j, s) for (i, j), s in alike.items()], "item_id long, other_item_id long, similarity double"),
+    )
+    for r in recommended_items(*frames, 5).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append(r.item_id)
+    for user in range(12):
+        scores = {}
+        for item in set(general) - {i for u, i in rated if u == user}:
+            told = [(alike[i, item], r - general[i]) for (u, i), r in rated.items() if u == user and i in general and (i, item) in alike]
+            scores[item] = general[item] + sum(s * d for s, d in told) / (sum(s for s, _ in told) + 1)
+        assert got.get(user, []) == sorted(scores, key=lambda i: (-scores[i], order.index(i)))[:5]
+
+
+def test_users_of_different_taste_get_different_items(spark):
+    ranked = spark.createDataFrame([(i, 3.0, i) for i in range(1, 9)], "item_id long, score double, item_rank long")
+    similar = spark.createDataFrame([(1, 7, 0.9), (2, 8, 0.9)], "item_id long, other_item_id long, similarity double")
+    rated = spark.createDataFrame([(1, 1, 5.0), (1, 2, 1.0), (2, 1, 1.0), (2, 2, 5.0)], "user_id long, item_id long, r double")
+    first = recommended_items(rated, ranked, similar, 3).where("rank = 1").collect()
+    assert {r.user_id: r.item_id for r in first} == {1: 7, 2: 8}

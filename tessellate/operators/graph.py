@@ -131,11 +131,11 @@ class Links:
         self.salted = (self.fan.select(F.max("fan")).first()[0] or 1) > 1
         if self.salted:
             spread = pairs.join(self.fan.withColumnRenamed("id", "src"), "src").select(
-                "src", "dst", F.pmod(F.xxhash64("dst"), F.col("fan")).cast("int").alias("salt")
+                F.col("src").alias("_from"), "dst", F.pmod(F.xxhash64("dst"), F.col("fan")).cast("int").alias("_salt")
             )
-            table = spread.repartition(self.n, "src", "salt")
+            table = spread.repartition(self.n, "_from", "_salt")
         else:
-            table = pairs.repartition(self.n, "src")
+            table = pairs.withColumnRenamed("src", "_from").repartition(self.n, "_from")
         # Cached, not checkpointed: the edges are read every round, and a lost block is rebuilt
         # from the short lineage of the scan.
         self.table = table.persist(StorageLevel.MEMORY_AND_DISK)
@@ -150,29 +150,23 @@ class Links:
         return state.join(self.fan, "id", "left").withColumn("fan", F.coalesce("fan", F.lit(1)))
 
 
-def superstep(state: DataFrame, links: Links, message: Column, merge: str, carry: list[str]) -> DataFrame:
-    """One round of message passing that reads ``state`` once.
+def outgoing(state: DataFrame, links: Links, message: Column, carry: list[str]) -> DataFrame:
+    """The rows that one round shuffles: ``id, _msg, fan, *carry``.
 
-    ``state`` has ``id``, ``fan`` and the ``carry`` columns; ``message`` is computed per vertex
-    (null sends nothing) and delivered along every out-edge. Each vertex also emits a row for
-    itself carrying its own columns, so one grouped aggregate yields the next state:
-    ``id, msg, fan, *carry`` with ``msg`` the ``min``, ``max`` or ``sum`` of what arrived (null if
-    nothing).
-    Both the self rows and the messages are partially aggregated before the shuffle.
+    A vertex whose ``message`` is null meets none of its edges and yields a single row, its own
+    state. Any other vertex yields a message per out-edge as well. So the rows of a round fall to
+    the number of vertices as they settle.
     """
     types = {f.name: f.dataType for f in state.schema.fields}
     keep = ["fan", *carry]
+    meets = (F.col("src") == F.col("_from")) & F.col("_msg").isNotNull()
     if links.salted:
-        sender = state.select(
-            F.col("id").alias("src"),
-            F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("salt"),
-            *keep,
-            message.alias("_msg"),
-        )
-        joined = sender.join(links.table, ["src", "salt"], "left")
+        salt = [F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("salt")]
+        meets = meets & (F.col("salt") == F.col("_salt"))
     else:
-        sender = state.select(F.col("id").alias("src"), *keep, message.alias("_msg"))
-        joined = sender.join(links.table, "src", "left")
+        salt = []
+    sender = state.select(F.col("id").alias("src"), *salt, *keep, message.alias("_msg"))
+    joined = sender.join(links.table, meets, "left")
     msg_type = sender.schema["_msg"].dataType
     own = F.struct(
         F.col("src").alias("id"), F.lit(None).cast(msg_type).alias("_msg"), *[F.col(c) for c in keep]
@@ -180,9 +174,22 @@ def superstep(state: DataFrame, links: Links, message: Column, merge: str, carry
     sent = F.struct(
         F.col("dst").alias("id"), F.col("_msg"), *[F.lit(None).cast(types[c]).alias(c) for c in keep]
     )
-    rows = joined.select(F.explode(F.array(own, sent)).alias("_r")).select("_r.*").where(F.col("id").isNotNull())
+    return joined.select(F.explode(F.array(own, sent)).alias("_r")).select("_r.*").where(F.col("id").isNotNull())
+
+
+def superstep(state: DataFrame, links: Links, message: Column, merge: str, carry: list[str]) -> DataFrame:
+    """One round of message passing that reads ``state`` once.
+
+    ``state`` has ``id``, ``fan`` and the ``carry`` columns; ``message`` is computed per vertex
+    (null sends nothing) and delivered along every out-edge. Each vertex also emits a row for
+    itself carrying its own columns, so one grouped aggregate yields the next state:
+    ``id, msg, fan, *carry`` with ``msg`` the ``min``, ``max`` or ``sum`` of what arrived (null if
+    nothing).
+    Both the self rows and the messages are partially aggregated before the shuffle.
+    """
     combine = {"min": F.min, "max": F.max, "sum": F.sum}[merge]
-    return rows.groupBy("id").agg(combine("_msg").alias("msg"), *[F.max(c).alias(c) for c in keep])
+    rows = outgoing(state, links, message, carry)
+    return rows.groupBy("id").agg(combine("_msg").alias("msg"), *[F.max(c).alias(c) for c in ["fan", *carry]])
 
 
 def _min_rounds(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tessellate.operators.graph import _lowered, connected_components
+from tessellate.operators.graph import Links, _lowered, connected_components, outgoing
 
 
 def _links(spark, size):
@@ -33,3 +33,17 @@ def test_hub_component_gets_its_smallest_id(spark):
     ids = links.select(F.col("hi").alias("id")).union(links.select("lo")).distinct()
     labels = connected_components(links, ids).groupBy("label").count().collect()
     assert {r.label: r["count"] for r in labels} == {2: 39_993, 40_000: 3}
+
+
+def test_settled_vertices_meet_no_edges(spark):
+    edges = spark.createDataFrame([(v, w) for v in (1, 2, 3) for w in range(10, 20)], "src long, dst long")
+    state = spark.createDataFrame([(1, True), (2, False), (3, False), (10, False)], "id long, changed boolean")
+    for limit in (1 << 20, 4):
+        links = Links(edges, limit)
+        asked = links.with_fan(state)
+        rows = outgoing(asked, links, F.when(F.col("changed"), F.col("id")), ["changed"]).collect()
+        links.release()
+        assert sorted(r.id for r in rows if r._msg is not None) == list(range(10, 20))
+        assert {r.id for r in rows if r._msg is None} == {1, 2, 3, 10}
+        quiet = [r.id for r in rows if r._msg is None and r.id != 1]
+        assert len(quiet) == (3 if limit > 10 else 7)

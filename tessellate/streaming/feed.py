@@ -3,7 +3,7 @@
 The event stream deduplicates redeliveries in Spark's state store: per ``event_id`` it keeps the
 copy with the earliest ``received_at`` (a ``min`` over a struct led by ``received_at``), however
 late or out of order the copies arrive. Current ratings (the valid event with the latest
-``rated_at`` per user and item) and the per-user, per-item, per-day and per-hour results are
+``rated_at`` per user and item) and the per-item, per-day and per-hour results are
 grouped from the compacted events, so they do not depend on how the stream was cut into
 batches or how often it was restarted.
 """
@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessellate.functions.arith import tenths_bucket
-from tessellate.operators.ratings import bucket_histogram
 from tessellate.sources.feed import EVENT_COLUMNS, is_valid_event, normalized_device
 from tessellate.sources.feed import current_ratings as feed_current_ratings
 from tessellate.streaming.common import read_changelog, read_landing, run_to_changelog
@@ -50,19 +48,6 @@ def current_ratings(spark: SparkSession, state: str, schema: StructType) -> Data
     return feed_current_ratings(events(spark, state, schema), deduplicated=True)
 
 
-def user_average(current: DataFrame) -> DataFrame:
-    """Per user: items with a current rating and the floored mean in tenths."""
-    per_user = current.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_items"), F.sum(F.col("rating").cast("decimal(18,6)")).alias("_total")
-    )
-    return per_user.select("user_id", "n_items", tenths_bucket(F.col("_total"), F.col("n_items")).alias("bucket"))
-
-
-def user_histogram(current: DataFrame) -> DataFrame:
-    """Users per floored mean bucket of their current ratings."""
-    return bucket_histogram(user_average(current))
-
-
 def item_average(current: DataFrame) -> DataFrame:
     """Per item: users with a current rating and the mean of those ratings."""
     return current.groupBy("item_id").agg(
@@ -89,13 +74,3 @@ def hourly_device_counts(events_df: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("rating").isNull(), 1).otherwise(0)).cast("long").alias("n_null_rating"),
     )
     return hours.select(F.col("w.start").alias("hour"), "device", "n_events", "n_null_rating")
-
-
-def ingest(spark: SparkSession, state: str, schema: StructType, out: str) -> DataFrame:
-    """Write the clean event table (valid events, device normalised) and the quarantine of invalid
-    event ids from the deduplicated events; replaces earlier output. Returns the clean table."""
-    deduped = events(spark, state, schema)
-    clean = deduped.where(is_valid_event()).withColumn("device", normalized_device())
-    clean.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out}/events")
-    deduped.where(~is_valid_event()).select("event_id").write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/events")

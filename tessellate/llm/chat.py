@@ -101,7 +101,9 @@ def format_conversations(conversations: DataFrame, learned: str = "assistant") -
     rows = conversations.where("conv_id is not null").select(
         F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    ordered = rows.orderBy("conv_id", "turn", "role", "text").select("conv_id", "role", "text")
+    # Spark samples the keys of ranges to its driver, so the texts only order rows within a range.
+    ranges = rows.repartitionByRange("conv_id", "turn")
+    ordered = ranges.sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text")
     return ordered.mapInArrow(lambda batches: _formatted(batches, learned), FORMATTED)
 
 

@@ -102,7 +102,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     file only once it is complete.
     """
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
-    ordered = rows.orderBy("doc_id", "text")
+    # Spark samples the keys of ranges to its driver, so the texts only order rows within a range.
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(lambda batches: _segments(batches, tokenizer, end_id), SEGMENT).write.parquet(path)
 
 

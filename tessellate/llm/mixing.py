@@ -176,14 +176,18 @@ def mix_sources(
     settled = stored(_settle(cells, rounds=8).select("source", "size", "n", "copies"), "copies")
 
     # Which documents of a cell get one copy more: the first by hash. Large cells are cut into
-    # groups, which the extra copies fill one after the other.
+    # groups, which the extra copies fill one after the other. Documents without words are in no
+    # cell and get no copies, so each is a group of its own.
     placed = sized.join(
         settled.select(F.col("source").alias("_source"), F.col("size").alias("_size"), "n", "copies"),
         F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")), "left",
     ).drop("_source", "_size")
     order = F.xxhash64("doc_id", "text_key")
     placed = placed.withColumn("order", order).withColumn(
-        "part", F.pmod(F.xxhash64("order"), F.floor(F.coalesce("n", F.lit(0)) / group_rows) + 1)
+        "part",
+        F.when(F.col("n").isNull(), F.col("order")).otherwise(
+            F.pmod(F.xxhash64("order"), F.floor(F.col("n") / group_rows) + 1)
+        ),
     )
     cell = Window.partitionBy("source", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (

@@ -73,3 +73,10 @@ def test_users_of_different_taste_get_different_items(spark):
     rated = spark.createDataFrame([(1, 1, 5.0), (1, 2, 1.0), (2, 1, 1.0), (2, 2, 5.0)], "user_id long, item_id long, r double")
     first = recommended_items(rated, ranked, similar, 3).where("rank = 1").collect()
     assert {r.user_id: r.item_id for r in first} == {1: 7, 2: 8}
+
+
+def test_items_may_be_named_by_rank_and_lie_outside_the_ranking(spark):
+    ranked = spark.createDataFrame([(100 + i, i) for i in range(1, 9)], "item_id long, item_rank long")
+    known = spark.createDataFrame([(1, 1), (1, 3), (1, 3), (2, None)], "user_id long, item_rank long")
+    got = sorted((r.user_id, r.rank, r.item_id) for r in top_unrated(ranked, known, 3).collect())
+    assert got == [(1, 1, 102), (1, 2, 104), (1, 3, 105), (2, 1, 101), (2, 2, 102), (2, 3, 103)]

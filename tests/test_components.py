@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tessellate.operators.graph import Links, _lowered, connected_components, outgoing
+from tessellate.operators import graph
+from tessellate.operators.graph import Links, _lowered, connected_components, hop_distances, outgoing
 
 
 def _links(spark, size):
@@ -47,3 +48,15 @@ def test_settled_vertices_meet_no_edges(spark):
         assert {r.id for r in rows if r._msg is None} == {1, 2, 3, 10}
         quiet = [r.id for r in rows if r._msg is None and r.id != 1]
         assert len(quiet) == (3 if limit > 10 else 7)
+
+
+def test_hops_carry_on_only_the_last_two_distances(spark, monkeypatch):
+    sizes = []
+    stored = graph._stored
+    monkeypatch.setattr(graph, "_stored", lambda df: (kept := stored(df), sizes.append(kept.count()))[0])
+    links = spark.createDataFrame([(v + 1, v) for v in range(12)] + [(9, 2), (30, 29)], "hi long, lo long")
+    ids = spark.createDataFrame([(v,) for v in [*range(13), 29, 30]], "id long")
+    for limit in (1 << 20, 1):
+        got = {r.id: r.hops for r in hop_distances(links, 0, ids, 2, limit).collect()}
+        assert got == {0: 0, 1: 1, 2: 2, 3: 3, 9: 3, 4: 4, 8: 4, 10: 4, 5: 5, 7: 5, 11: 5, 6: 6, 12: 6}
+    assert max(sizes) == 10

@@ -57,22 +57,6 @@ def run_to_changelog(
     query.awaitTermination()
 
 
-def append_to(stream: DataFrame, table: str) -> DataFrame:
-    """Append what has landed so far to the files of ``table`` and return those files as a stream.
-
-    The file sink logs the files of each committed batch, and a stream over the folder reads only
-    these, so the next query sees every row once, whatever was repeated after a failure.
-    """
-    query = (
-        stream.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{table}-progress")
-        .trigger(availableNow=True)
-        .start(table)
-    )
-    query.awaitTermination()
-    return stream.sparkSession.readStream.schema(stream.schema).parquet(table)
-
-
 def read_changelog(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All batches written to a changelog table (empty if none has been written)."""
     if not path_exists(spark, table):

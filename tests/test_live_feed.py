@@ -77,3 +77,18 @@ def test_events_are_appended_once(spark, tmp_path):
     assert rows[1].received_at == START + timedelta(minutes=10) and rows[6].device == "tv"
     quarantine = spark.read.parquet(f"{table}/quarantine")
     assert sorted(r.event_id for r in quarantine.collect()) == [4, 5, 8]
+
+
+def test_an_earlier_copy_moves_a_rating_to_another_user(spark, tmp_path):
+    # Made up for the test: the same event arrives three times, each copy earlier than the last one
+    # and from another user.
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    seen = []
+    for batch in [[_event(1, 7, 1, 4.0, 0, 30), _event(2, 8, 1, 2.0, 0, 30)], [_event(1, 8, 2, 4.0, 0, 20)], [_event(1, 9, 1, 5.0, 0, 10)]]:
+        seen += batch
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(landing)
+        live.run_user_stream(spark, landing, schema, table)
+        want = _expected(seen)
+        assert {r.user_id: (r.n_items, r.bucket) for r in live.user_average(spark, table).collect()} == want
+        assert sum(r.n_users for r in live.user_histogram(spark, table).collect()) == len(want)

@@ -92,3 +92,17 @@ def test_an_earlier_copy_moves_a_rating_to_another_user(spark, tmp_path):
         want = _expected(seen)
         assert {r.user_id: (r.n_items, r.bucket) for r in live.user_average(spark, table).collect()} == want
         assert sum(r.n_users for r in live.user_histogram(spark, table).collect()) == len(want)
+
+
+def test_known_events_are_not_appended_again(spark, tmp_path):
+    # Made up for the test: redeliveries, also of an event without an id, in later batches.
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    first = [_event(1, 7, 1, 4.0, 0, 10), _event(None, 7, 2, 3.0, 0, 10)]
+    for batch in [first, first, [_event(1, 7, 1, 4.0, 0, 5), _event(2, 7, 1, 4.0, 0, 11)]]:
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(landing)
+        live.run_ingest_stream(spark, landing, schema, table)
+    rows = live.ingested_events(spark, table, schema).collect()
+    assert sorted((r.event_id or 0, r.received_at) for r in rows) == [
+        (0, START + timedelta(minutes=10)), (1, START + timedelta(minutes=10)), (2, START + timedelta(minutes=11))
+    ]

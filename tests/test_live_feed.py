@@ -106,3 +106,13 @@ def test_known_events_are_not_appended_again(spark, tmp_path):
     assert sorted((r.event_id or 0, r.received_at) for r in rows) == [
         (0, START + timedelta(minutes=10)), (1, START + timedelta(minutes=10)), (2, START + timedelta(minutes=11))
     ]
+
+
+def test_only_changes_of_events_go_on(spark):
+    # Made up for the test: a redelivery, a new event and an earlier copy.
+    schema = spark.createDataFrame([], SCHEMA).schema
+    known = [_event(1, 7, 1, 4.0, 0, 10), _event(2, 8, 1, 2.0, 0, 10)]
+    batch = [_event(1, 7, 1, 4.0, 0, 12), _event(2, 8, 3, 2.0, 0, 9), _event(3, 9, 1, 1.0, 0, 12)]
+    found = live.new_copies(spark.createDataFrame(batch, schema), spark.createDataFrame(known, schema)).collect()
+    changes = {r.event_id: (r.item_id, r.was_user_id, r.was_item_id) for r in found}
+    assert changes == {2: (3, 8, 1), 3: (1, None, None)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessellate.operators.graph import connected_components, to_edges, undirected_links, vertex_table
-from tessellate.session import path_exists
+from tessellate.session import path_exists, stored
 from tessellate.sources.links import parse_adjacency
 from tessellate.streaming.common import read_landing, run_to_changelog
 
@@ -64,11 +64,11 @@ def run_components_stream(
             stars = affected.where(F.col("id") != F.col("label")).select(
                 F.col("id").alias("hi"), F.col("label").alias("lo")
             )
-            links = new_links.unionByName(stars).distinct()
+            links = stored(new_links.unionByName(stars).distinct(), "touched-links")  # read several times by the first round
             ids = new_ids.unionByName(affected.select("id")).distinct()
             labels = kept.unionByName(connected_components(links, ids))
         else:
-            labels = connected_components(new_links, new_ids.distinct())
+            labels = connected_components(stored(new_links, "new-links"), new_ids.distinct())
         labels.write.mode("overwrite").parquet(_version(state, batch_id))
 
     stream = read_landing(spark, landing, schema, files_per_trigger)
